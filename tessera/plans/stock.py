@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import guarded_corr
 from tessera.operators import explore
+from tessera.operators.cleaning import quarantine_split
 from tessera.operators.versions import latest_version
 from tessera.session import work_dir
 from tessera.sources.tables import read_table, write_table
@@ -348,18 +349,8 @@ def bar_problems():
 
 
 def split_valid_bars(bars: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write current bars once, partitioned into a clean and a quarantine table.
-
-    One pass computes the reason and writes both parts (``status=clean`` and
-    ``status=quarantine`` under ``path``); returns (clean, quarantine) read from storage.
-    """
-    cur = current_bars(bars).withColumn("reason", bar_problems())
-    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("status")
-    write_table(cur.select("*", status), path, partition_by=["status"])
-    spark = bars.sparkSession
-    clean = spark.read.parquet(f"{path}/status=clean").drop("reason")
-    quarantine = spark.read.parquet(f"{path}/status=quarantine")
-    return clean, quarantine
+    """Current bars split into a clean and a quarantine table under ``path``, in one pass."""
+    return quarantine_split(current_bars(bars), bar_problems(), path)
 
 
 def validate_stock_bars(spark: SparkSession, root: str) -> DataFrame:
