@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import features
+from tessera.operators import features, supervised
 from tessera.operators.cleaning import clean_records
 from tessera.plans.bank import category_index_sql
 from tessera.sources.tables import read_table
@@ -93,3 +93,63 @@ FLOWER_FEATURE_INDEX_SQL = (
     " AND NOT isnan(petalWidth))"
     + category_index_sql("kept", MEASUREMENTS).replace("WITH pairs", ", pairs", 1)
 )
+
+
+# --- species forest ----------------------------------------------------------------------
+
+FOREST_TREES = 10
+FOREST_SEED = 42
+
+
+def forest_points(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned samples (repeats kept, NaN rows left out) with the four measurements as the
+    feature vector and the species code as the label; never the label among the features."""
+    df = without_nan(clean(raw_samples(spark, root)))
+    df = df.withColumn("label_text", F.col("species_code").cast("string"))
+    df = features.assemble_features(df, MEASUREMENTS, label="species_code")
+    return df.withColumn(
+        "part", features.keyed_part("sample_id", (0.7, 0.3), ("train", "test"), salt="42")
+    )
+
+
+def forest_predictions(pts: DataFrame) -> DataFrame:
+    """Fit the indexers on all rows, the 10-tree forest on the train part, and score the test
+    part with the predicted code decoded back to its label text."""
+    label_model = features.index_labels("label_text", "indexedLabel").fit(pts)
+    feature_model = features.index_features("features", "indexedFeatures", 4).fit(pts)
+    train = pts.filter(F.col("part") == "train")
+    test = pts.filter(F.col("part") == "test")
+    stages = [
+        label_model,
+        feature_model,
+        supervised.random_forest(FOREST_TREES, FOREST_SEED),
+        features.decode_labels(label_model.labels, "prediction", "predicted_label"),
+    ]
+    model = features.fit_pipeline(train, stages)
+    return supervised.predict(model, test)
+
+
+def flower_forest_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of both parts, held-out accuracy and test error of the species forest."""
+    pts = forest_points(spark, root)
+    scored = forest_predictions(pts)
+    hit = (F.col("predicted_label").cast("double") == F.col("species_code")).cast("double")
+    acc = scored.agg(F.avg(hit).alias("accuracy"))
+    counts = pts.agg(
+        F.count_if(F.col("part") == "train").alias("n_train"),
+        F.count_if(F.col("part") == "test").alias("n_test"),
+    ).first()
+    return acc.select(
+        F.lit(counts["n_train"]).cast("bigint").alias("n_train"),
+        F.lit(counts["n_test"]).cast("bigint").alias("n_test"),
+        "accuracy",
+        (1 - F.col("accuracy")).alias("test_error"),
+    )
+
+
+def flower_forest_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Each held-out sample with its cleaned code and the forest's predicted label text."""
+    scored = forest_predictions(forest_points(spark, root))
+    return scored.select("sample_id", "species_code", "predicted_label").dropDuplicates(
+        ["sample_id"]
+    )
