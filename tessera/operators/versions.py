@@ -21,10 +21,14 @@ def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose rows equal in ``keys`` are copies.
-
-    ``dropDuplicates`` plans a partial aggregate before the shuffle, so a key repeated many
-    times in one task is reduced there.
+def distinct_copies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key, for tables whose rows equal in their key are full copies.
+
+    Select the columns a job needs first, then take distinct rows: because copies agree in
+    every column, this is one row per key. It plans as a hash aggregate on the selected
+    columns with a partial aggregate before the shuffle, so copies collapse inside each task;
+    ``dropDuplicates(key)`` would instead need ``first()`` over every other column, which
+    falls back to a sort-based aggregate for text columns and reads all of them.
     """
-    return df.dropDuplicates(list(keys))
+    selected = df.select(*columns) if columns else df
+    return selected.distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import recode_outcome
 from tessera.operators import features
 from tessera.operators.cleaning import binarize_label, quarantine_split
-from tessera.operators.versions import distinct_by_key
+from tessera.operators.versions import distinct_copies
 from tessera.session import work_dir
 from tessera.sources.tables import read_table, write_table
 
@@ -26,9 +26,13 @@ def raw_contacts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bank_contacts")
 
 
-def contacts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per contact."""
-    return distinct_by_key(raw_contacts(spark, root), ["contact_id"])
+def contacts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per contact, restricted to ``columns`` (all when none are named).
+
+    Rows equal in ``contact_id`` are copies, so distinct rows of the needed columns are the
+    contacts, and only those columns are read.
+    """
+    return distinct_copies(raw_contacts(spark, root), list(columns) or None)
 
 
 def split_part(key: str = "contact_id") -> Column:
@@ -56,7 +60,7 @@ _RECODE_SQL = """CASE WHEN y = 'yes' THEN 1 WHEN y = 'no' THEN 2
 
 def bank_outcome_recode(spark: SparkSession, root: str) -> DataFrame:
     """Outcome text recoded: yes to 1, no to 2, an integer literal to its value, else null."""
-    df = contacts(spark, root).select("contact_id", "y")
+    df = contacts(spark, root, "contact_id", "y")
     return df.withColumn("y_code", recode_outcome("y", OUTCOME_CODES))
 
 
@@ -68,7 +72,9 @@ SELECT contact_id, y, {_RECODE_SQL} AS y_code FROM c
 
 def bank_svm_labels(spark: SparkSession, root: str) -> DataFrame:
     """The recoded outcome renamed to ``label`` with codes 1 and 2 mapped to 0 and 1."""
-    df = contacts(spark, root).select("contact_id", recode_outcome("y", OUTCOME_CODES).alias("y"))
+    df = contacts(spark, root, "contact_id", "y").select(
+        "contact_id", recode_outcome("y", OUTCOME_CODES).alias("y")
+    )
     return df.select("contact_id", binarize_label("y", 1, 2).alias("label"))
 
 
@@ -82,8 +88,8 @@ def bank_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five model features of each complete contact as one ordered vector."""
     from pyspark.ml.functions import vector_to_array
 
-    df = features.complete_rows(contacts(spark, root), FEATURES)
-    packed = features.assemble_features(df.select("contact_id", *FEATURES), FEATURES)
+    df = features.complete_rows(contacts(spark, root, "contact_id", *FEATURES), FEATURES)
+    packed = features.assemble_features(df, FEATURES)
     return packed.select("contact_id", vector_to_array("features").alias("features"))
 
 
@@ -131,7 +137,7 @@ BANK_FEATURE_INDEX_SQL = (
 
 def bank_keyed_split(spark: SparkSession, root: str) -> DataFrame:
     """Every contact's part, 'train' or 'test', by a repeatable 70/30 hash of its id."""
-    return contacts(spark, root).select("contact_id", split_part().alias("part"))
+    return contacts(spark, root, "contact_id").select("contact_id", split_part().alias("part"))
 
 
 BANK_KEYED_SPLIT_SQL = """
@@ -164,7 +170,8 @@ def contact_problems() -> Column:
 def validate_bank_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined contacts with their reason; usable ones go to the clean table."""
     path = work_dir(spark, "validate_bank_contacts")
-    _, quarantine = quarantine_split(contacts(spark, root), contact_problems(), path)
+    df = contacts(spark, root, "contact_id", "y", *FEATURES)
+    _, quarantine = quarantine_split(df, contact_problems(), path)
     return quarantine.select("contact_id", "reason")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering, explore, features
-from tessera.operators.versions import distinct_by_key
+from tessera.operators.versions import distinct_copies
 from tessera.sources.tables import read_table
 
 SPEND = ["Fresh", "Milk", "Grocery", "Frozen", "Detergents_Paper", "Delicassen"]
@@ -20,7 +20,8 @@ def raw_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def points(spark: SparkSession, root: str) -> DataFrame:
     """One unscaled spend vector per customer with all six columns present."""
-    df = distinct_by_key(raw_spend(spark, root), ["customer_id"])
+    cols = ["customer_id", "Channel", "Region", *SPEND]
+    df = distinct_copies(raw_spend(spark, root), cols)
     df = features.complete_rows(df, SPEND)
     return features.assemble_features(df, SPEND)
 
