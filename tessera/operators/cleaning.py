@@ -30,12 +30,17 @@ def cast_column(df: DataFrame, col: str, to: str, out: str | None = None) -> Dat
     return df.withColumn(out or col, F.col(col).try_cast(to))
 
 
-def fill_nulls(cols: Sequence[str], value: float = 0.0) -> list[Column]:
+def filled(cols: Sequence[str], value: float = 0.0) -> list[Column]:
     """Null becomes ``value``; NaN and other values are kept (unlike ``fillna``)."""
     return [F.coalesce(F.col(c), F.lit(value)).alias(c) for c in cols]
 
 
-def encode_category(col: str, mapping: Mapping[str, float], default: float) -> Column:
+def fill_nulls(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
+    """Replace null measurements by ``value`` and keep the row; NaN is left as it is."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
+
+
+def category_code(col: str, mapping: Mapping[str, float], default: float) -> Column:
     """Exact, case- and space-sensitive text match to a numeric code; anything else, null
     included, gets ``default``."""
     c = F.col(col)
@@ -59,18 +64,36 @@ def clean_records(
     the ``label`` text to its code in ``out``."""
     return df.select(
         *keep,
-        *fill_nulls(numeric, 0.0),
-        encode_category(label, mapping, default).alias(out),
+        *filled(numeric, 0.0),
+        category_code(label, mapping, default).alias(out),
     )
 
 
-def binarize_label(col: str, zero: int = 1, one: int = 2) -> Column:
+def encode_category(
+    df: DataFrame,
+    col: str,
+    mapping: Mapping[str, float],
+    default: float = 3.0,
+    out: str | None = None,
+) -> DataFrame:
+    """Replace text categories by numeric codes (exact match); anything else gets ``default``."""
+    return df.withColumn(out or col, category_code(col, mapping, default))
+
+
+def binary_code(col: str, zero: int = 1, one: int = 2) -> Column:
     """Codes ``zero`` and ``one`` become 0 and 1 in one expression, so no row keeps its old code;
     other codes pass through and null stays null."""
     c = F.col(col)
     return F.when(c == zero, F.lit(0)).when(c == one, F.lit(1)).otherwise(c)
 
 
+def binarize_label(
+    df: DataFrame, col: str, zero: int = 1, one: int = 2, out: str | None = None
+) -> DataFrame:
+    """Map label codes {zero, one} to {0, 1} in place (or into ``out``)."""
+    return df.withColumn(out or col, binary_code(col, zero, one))
+
+
 def quarantine_split(df: DataFrame, reason: Column, path: str) -> tuple[DataFrame, DataFrame]:
     """Write rows once, partitioned into a clean table (``reason`` null) and a quarantine
     table (with its reason), under ``path``; returns both, read from storage.

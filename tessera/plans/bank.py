@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import recode_outcome
 from tessera.operators import features
-from tessera.operators.cleaning import binarize_label, quarantine_split
+from tessera.operators.cleaning import binarize_label, quarantine_split, rename_column
 from tessera.operators.versions import distinct_copies
 from tessera.session import work_dir
 from tessera.sources.tables import read_table, write_table
@@ -75,7 +75,7 @@ def bank_svm_labels(spark: SparkSession, root: str) -> DataFrame:
     df = contacts(spark, root, "contact_id", "y").select(
         "contact_id", recode_outcome("y", OUTCOME_CODES).alias("y")
     )
-    return df.select("contact_id", binarize_label("y", 1, 2).alias("label"))
+    return binarize_label(rename_column(df, "y", "label"), "label", 1, 2)
 
 
 BANK_SVM_LABELS_SQL = f"""
