@@ -1,10 +1,10 @@
 """Merging batches of rows into a partitioned parquet table by key.
 
-The table is partitioned by a coarse column derived from the key (for bars, the month of the
-date), so every key lives in exactly one partition. A merge reads only the partitions the batch
-touches (a semi join on the partition column, which dynamic partition pruning turns into a
-partition filter), combines old and new rows per key, stages the result, and then replaces
-exactly those partitions. Untouched partitions are never read or rewritten.
+The table is partitioned by coarse columns derived from the key (for bars, the month of the date
+and a hash bucket of the ticker), so every key lives in exactly one partition. A merge reads only
+the partitions the batch touches (a literal partition filter), combines old and new rows per
+key, stages the result, and then replaces exactly those partitions. Untouched partitions are
+never read or rewritten.
 
 Every combine rule here is idempotent: merging the same batch twice leaves the table as it was
 after the first merge, so a job that is retried, or a stream that replays a micro-batch after a
@@ -14,7 +14,7 @@ restart, cannot double-apply it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,29 +41,45 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str, expr: Column) -> None:
-    """Create (or replace) a table at ``path`` partitioned by ``partition`` = ``expr``."""
-    df.withColumn(partition, expr).write.mode("overwrite").partitionBy(partition).parquet(path)
+def write_partitioned(df: DataFrame, path: str, partitions: Mapping[str, Column]) -> None:
+    """Create (or replace) a table at ``path`` partitioned by the named expressions."""
+    df.withColumns(dict(partitions)).write.mode("overwrite").partitionBy(*partitions).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition: str):
-    """The table with its partition column (read as text, never type-inferred)."""
-    full = StructType(list(schema.fields)).add(partition, "string")
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str]):
+    """The table with its partition columns (read as text, never type-inferred)."""
+    full = StructType(list(schema.fields))
+    for name in partitions:
+        full = full.add(name, "string")
     return spark.read.schema(full).parquet(path)
 
 
+def _touched_filter(batch: DataFrame, names: Sequence[str]) -> Column:
+    """A partition filter selecting exactly the partitions ``batch`` writes to.
+
+    The distinct partition values are gathered on the driver: their number is bounded by the
+    table's partition layout (calendar months times key buckets), never by the data. A literal
+    filter is pruned by the file index before any file is opened, on every plan shape.
+    """
+    key = F.concat_ws("\u0001", *[F.coalesce(F.col(n), F.lit("\u0000")) for n in names])
+    touched = [r[0] for r in batch.select(key.alias("k")).distinct().collect()]
+    return key.isin(touched)
+
+
 def merge_into(
     updates: DataFrame,
     path: str,
     keys: Sequence[str],
-    partition: str,
-    expr: Column,
+    partitions: Mapping[str, Column],
     combine: str = "latest",
     version: str | None = None,
     staging_root: str | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` (created when missing).
 
+    ``partitions`` names the partition columns and the expressions deriving them from a row;
+    they must be functions of ``keys``, so each key lives in one partition.
+
     ``combine`` decides what a key holds afterwards:
 
     * ``"latest"``  - the row with the greatest ``version`` among old and new rows;
@@ -72,25 +88,25 @@ def merge_into(
     """
     spark = updates.sparkSession
     schema = updates.schema
-    upd = updates.withColumn(partition, expr.cast("string"))
+    names = list(partitions)
+    upd = updates.withColumns({n: e.cast("string") for n, e in partitions.items()})
     if not path_exists(spark, path):
-        upd.limit(0).write.mode("overwrite").partitionBy(partition).parquet(path)
-    stored = read_partitioned(spark, path, schema, partition)
-    touched = upd.select(partition).distinct()
-    old = stored.join(touched, partition, "left_semi")
+        upd.limit(0).write.mode("overwrite").partitionBy(*names).parquet(path)
+    stored = read_partitioned(spark, path, schema, names)
+    old = stored.filter(_touched_filter(upd, names))
+    group = [*keys, *names]
 
     if combine == "latest":
-        merged = latest_version(old.unionByName(upd), [*keys, partition], version)
+        merged = latest_version(old.unionByName(upd), group, version)
     elif combine == "replace":
-        new_keys = upd.select(*keys, partition)
-        merged = old.join(new_keys, [*keys, partition], "left_anti").unionByName(upd)
+        merged = old.join(upd.select(*group), group, "left_anti").unionByName(upd)
     elif combine.startswith("max:"):
         col = combine.split(":", 1)[1]
         merged = (
             old.unionByName(upd)
-            .groupBy(*keys, partition)
+            .groupBy(*group)
             .agg(F.max(col).alias(col))
-            .select(*schema.fieldNames(), partition)
+            .select(*schema.fieldNames(), *names)
         )
     else:
         raise ValueError(f"unknown combine rule {combine!r}")
@@ -98,17 +114,19 @@ def merge_into(
     # The merged partitions are staged first: a table cannot be overwritten by a job that is
     # still reading it. The staging folder is this call's own and is removed afterwards.
     staging = f"{staging_root or path + '_staging'}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = read_partitioned(spark, staging, schema, partition)
+    merged.write.mode("overwrite").partitionBy(*names).parquet(staging)
+    staged = read_partitioned(spark, staging, schema, names)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
+        .partitionBy(*names)
         .parquet(path)
     )
     _remove_own(spark, staging)
 
 
-def read_merged(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
-    """The merged table without its partition column."""
-    return read_partitioned(spark, path, schema, partition).drop(partition)
+def read_merged(
+    spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str]
+) -> DataFrame:
+    """The merged table without its partition columns."""
+    return read_partitioned(spark, path, schema, partitions).drop(*partitions)

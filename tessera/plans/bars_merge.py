@@ -10,12 +10,16 @@ from tessera.operators.versions import latest_version
 from tessera.sources.schemas import STOCK_BARS
 
 BAR_KEY = ["ticker", "Date"]
-# Bars are filed by the month of their date; late and revised bars touch few months.
-PARTITION = "bar_month"
+# Bars are filed by the month of their date and a hash bucket of their ticker: late and revised
+# bars touch few months, and a batch from a few tickers touches few buckets of each month.
+TICKER_BUCKETS = 16
 
 
-def bar_month():
-    return F.date_format(F.col("Date"), "yyyy-MM")
+def bar_partitions(buckets: int = TICKER_BUCKETS) -> dict:
+    return {
+        "bar_month": F.date_format(F.col("Date"), "yyyy-MM"),
+        "ticker_bucket": F.pmod(F.xxhash64("ticker"), F.lit(buckets)),
+    }
 
 
 def _conform(df: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def _conform(df: DataFrame) -> DataFrame:
 
 def write_bar_table(base: DataFrame, path: str) -> None:
     """Create the bar table from a base batch, one row per (ticker, Date), latest version."""
-    write_partitioned(latest_version(_conform(base), BAR_KEY, "loaded_at"), path, PARTITION, bar_month())
+    write_partitioned(latest_version(_conform(base), BAR_KEY, "loaded_at"), path, bar_partitions())
 
 
 def upsert_bars(updates: DataFrame, path: str, staging_root: str | None = None) -> None:
@@ -34,8 +38,7 @@ def upsert_bars(updates: DataFrame, path: str, staging_root: str | None = None)
         _conform(updates),
         path,
         BAR_KEY,
-        PARTITION,
-        bar_month(),
+        bar_partitions(),
         combine="latest",
         version="loaded_at",
         staging_root=staging_root,
@@ -43,4 +46,4 @@ def upsert_bars(updates: DataFrame, path: str, staging_root: str | None = None)
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_merged(spark, path, STOCK_BARS, PARTITION)
+    return read_merged(spark, path, STOCK_BARS, list(bar_partitions()))

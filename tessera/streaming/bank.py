@@ -61,8 +61,7 @@ def start_outcomes_by_month(
             batch,
             table,
             ["month_start"],
-            "year_part",
-            F.year("month_start").cast("string"),
+            {"year_part": F.year("month_start")},
             combine="replace",
             staging_root=f"{checkpoint}/staging",
         )
@@ -78,5 +77,5 @@ def start_outcomes_by_month(
 
 def outcomes_by_month(spark: SparkSession, table: str) -> DataFrame:
     """The monthly table with ``other_count``: contacts whose outcome is neither exact value."""
-    df = read_merged(spark, table, MONTHLY, "year_part")
+    df = read_merged(spark, table, MONTHLY, ["year_part"])
     return df.withColumn("other_count", F.col("contacts") - F.col("yes_count") - F.col("no_count"))

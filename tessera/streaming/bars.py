@@ -84,8 +84,7 @@ def start_yearly_max_high(
             partial,
             table,
             ["ticker", "year"],
-            "year_part",
-            F.col("year").cast("string"),
+            {"year_part": F.col("year")},
             combine="max:max_high",
             staging_root=f"{checkpoint}/staging",
         )
@@ -94,4 +93,4 @@ def start_yearly_max_high(
 
 
 def yearly_max_high(spark: SparkSession, table: str) -> DataFrame:
-    return read_merged(spark, table, YEARLY_MAX, "year_part")
+    return read_merged(spark, table, YEARLY_MAX, ["year_part"])
