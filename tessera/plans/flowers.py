@@ -153,3 +153,16 @@ def flower_forest_predictions(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("sample_id", "species_code", "predicted_label").dropDuplicates(
         ["sample_id"]
     )
+
+
+def flower_forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each measurement contributes to the species forest's splits (sums to 1)."""
+    pts = forest_points(spark, root)
+    label_model = features.index_labels("label_text", "indexedLabel").fit(pts)
+    feature_model = features.index_features("features", "indexedFeatures", 4).fit(pts)
+    train = pts.filter(F.col("part") == "train")
+    forest = supervised.random_forest(FOREST_TREES, FOREST_SEED)
+    model = features.fit_pipeline(train, [label_model, feature_model, forest])
+    weights = model.stages[-1].featureImportances.toArray()
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(MEASUREMENTS, weights))]
+    return spark.createDataFrame(rows, "slot int, feature string, importance double")

@@ -49,3 +49,9 @@ def test_forest_predictions_one_per_sample(spark, medium):
     assert len(rows) == len({r.sample_id for r in rows})
     right = sum(1 for r in rows if r.predicted_label == str(r.species_code))
     assert right / len(rows) >= 0.88
+
+
+def test_forest_importance_favours_petals(spark, medium):
+    rows = {r.feature: r.importance for r in flowers.flower_forest_feature_importance(spark, medium).collect()}
+    assert sum(rows.values()) == pytest.approx(1.0)
+    assert rows["petalLength"] + rows["petalWidth"] > rows["sepalLength"] + rows["sepalWidth"]

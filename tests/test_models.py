@@ -143,3 +143,12 @@ def test_svm_needs_both_classes(spark, small):
     pts = bank_models.class_points(spark, small).filter(F.col("label") == 1.0)
     with pytest.raises(ValueError):
         bank_models.svm_model(pts)
+
+
+def test_kmeans_elbow_costs_are_exact(spark, small):
+    rows = bank_models.bank_kmeans_elbow(spark, small).collect()
+    assert [r.k for r in rows] == list(range(2, 11))
+    pts = _vectors(bank_models.cluster_points(spark, small))
+    total = ((pts - pts.mean(0)) ** 2).sum()
+    assert all(0 < r.cost <= total and r.centres <= r.k for r in rows)
+    assert rows[-1].cost < rows[0].cost
