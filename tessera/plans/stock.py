@@ -134,6 +134,26 @@ def bars_schema_profile(spark: SparkSession, root: str) -> DataFrame:
     return explore.schema_profile(raw_bars(spark, root))
 
 
+# Column names, positions and Spark type names of the stored bar table, in table order.
+_BAR_COLUMNS = [
+    ("ticker", "string"),
+    ("Date", "date"),
+    ("Open", "double"),
+    ("High", "double"),
+    ("Low", "double"),
+    ("Close", "double"),
+    ("Volume", "bigint"),
+    ("AdjClose", "double"),
+    ("loaded_at", "timestamp_ntz"),
+]
+
+BARS_SCHEMA_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+    f"'{dtype}' AS data_type, count({name}) AS non_null FROM stock_bars"
+    for i, (name, dtype) in enumerate(_BAR_COLUMNS)
+)
+
+
 def bars_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min and max of each price column, per ticker."""
     return explore.describe(_current(spark, root), PRICE_COLUMNS, keys=["ticker"])

@@ -19,6 +19,7 @@ CASES = [
     (stock.yearly_high_volume_corr, stock.YEARLY_HIGH_VOLUME_CORR_SQL),
     (stock.close_describe, stock.CLOSE_DESCRIBE_SQL),
     (stock.bars_describe, stock.BARS_DESCRIBE_SQL),
+    (stock.bars_schema_profile, stock.BARS_SCHEMA_PROFILE_SQL),
     (stock.hv_ratio, stock.HV_RATIO_SQL),
     (stock.bars_first_columns, stock.BARS_FIRST_COLUMNS_SQL),
     (stock.bars_close_below_filter, stock.BARS_CLOSE_BELOW_FILTER_SQL),
