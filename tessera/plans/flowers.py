@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import features, supervised
 from tessera.operators.cleaning import clean_records
+from tessera.operators.versions import distinct_copies
 from tessera.plans.bank import category_index_sql
 from tessera.sources.tables import read_table
 
@@ -150,9 +151,8 @@ def flower_forest_classification(spark: SparkSession, root: str) -> DataFrame:
 def flower_forest_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Each held-out sample with its cleaned code and the forest's predicted label text."""
     scored = forest_predictions(forest_points(spark, root))
-    return scored.select("sample_id", "species_code", "predicted_label").dropDuplicates(
-        ["sample_id"]
-    )
+    # Copies of a sample carry the same measurements, so they get the same prediction.
+    return distinct_copies(scored, ["sample_id", "species_code", "predicted_label"])
 
 
 def flower_forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
