@@ -41,9 +41,22 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def _clustered(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows grouped by partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows for, which is
+    thousands of small files. The ``rebalance`` hint hash-partitions by the partition columns
+    and lets adaptive execution split an oversized partition (a hot ticker) over several tasks
+    and merge small ones, so files come out near the advisory size.
+    """
+    return df.hint("rebalance", *names)
+
+
 def write_partitioned(df: DataFrame, path: str, partitions: Mapping[str, Column]) -> None:
     """Create (or replace) a table at ``path`` partitioned by the named expressions."""
-    df.withColumns(dict(partitions)).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    names = list(partitions)
+    out = _clustered(df.withColumns(dict(partitions)), names)
+    out.write.mode("overwrite").partitionBy(*names).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str]):
@@ -114,7 +127,7 @@ def merge_into(
     # The merged partitions are staged first: a table cannot be overwritten by a job that is
     # still reading it. The staging folder is this call's own and is removed afterwards.
     staging = f"{staging_root or path + '_staging'}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(*names).parquet(staging)
+    _clustered(merged, names).write.mode("overwrite").partitionBy(*names).parquet(staging)
     staged = read_partitioned(spark, staging, schema, names)
     (
         staged.write.mode("overwrite")

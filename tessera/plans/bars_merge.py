@@ -10,40 +10,48 @@ from tessera.operators.versions import latest_version
 from tessera.sources.schemas import STOCK_BARS
 
 BAR_KEY = ["ticker", "Date"]
-# Bars are filed by the month of their date and a hash bucket of their ticker: late and revised
-# bars touch few months, and a batch from a few tickers touches few buckets of each month.
-TICKER_BUCKETS = 16
 
 
-def bar_partitions(buckets: int = TICKER_BUCKETS) -> dict:
-    return {
-        "bar_month": F.date_format(F.col("Date"), "yyyy-MM"),
-        "ticker_bucket": F.pmod(F.xxhash64("ticker"), F.lit(buckets)),
-    }
+def bar_partitions(ticker_buckets: int = 1) -> dict:
+    """The bar table's layout: by month of the date, and optionally by a hash bucket of the
+    ticker.
+
+    Late and revised bars touch few months, so a merge rewrites few partitions. When a month of
+    bars is far larger than a few gigabytes, ``ticker_buckets`` > 1 splits each month further so a
+    batch from a few tickers rewrites only their buckets. The same value must be used for the
+    life of a table.
+    """
+    parts = {"bar_month": F.date_format(F.col("Date"), "yyyy-MM")}
+    if ticker_buckets > 1:
+        parts["ticker_bucket"] = F.pmod(F.xxhash64("ticker"), F.lit(ticker_buckets))
+    return parts
 
 
 def _conform(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in STOCK_BARS])
 
 
-def write_bar_table(base: DataFrame, path: str) -> None:
+def write_bar_table(base: DataFrame, path: str, ticker_buckets: int = 1) -> None:
     """Create the bar table from a base batch, one row per (ticker, Date), latest version."""
-    write_partitioned(latest_version(_conform(base), BAR_KEY, "loaded_at"), path, bar_partitions())
+    current = latest_version(_conform(base), BAR_KEY, "loaded_at")
+    write_partitioned(current, path, bar_partitions(ticker_buckets))
 
 
-def upsert_bars(updates: DataFrame, path: str, staging_root: str | None = None) -> None:
+def upsert_bars(
+    updates: DataFrame, path: str, staging_root: str | None = None, ticker_buckets: int = 1
+) -> None:
     """Merge a batch of bars (late, revised or repeated) into the bar table: a bar replaces
     the stored one when it was loaded later, and is inserted when its key is new."""
     merge_into(
         _conform(updates),
         path,
         BAR_KEY,
-        bar_partitions(),
+        bar_partitions(ticker_buckets),
         combine="latest",
         version="loaded_at",
         staging_root=staging_root,
     )
 
 
-def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_merged(spark, path, STOCK_BARS, list(bar_partitions()))
+def read_bar_table(spark: SparkSession, path: str, ticker_buckets: int = 1) -> DataFrame:
+    return read_merged(spark, path, STOCK_BARS, list(bar_partitions(ticker_buckets)))

@@ -45,6 +45,11 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, tmp_path):
     assert first == second
     closes = {(r[0], r[1]): r[5] for r in first}
     assert closes == {("AAAA", D1): 11.0, ("BBBB", D1): 20.0, ("AAAA", D2): 12.0, ("aaaa", D2): 13.0}
+    # The same merge on a table also bucketed by ticker gives the same rows.
+    bucketed = str(tmp_path / "bucketed")
+    write_bar_table(base, bucketed, ticker_buckets=4)
+    upsert_bars(updates, bucketed, ticker_buckets=4)
+    assert sorted(tuple(r) for r in read_bar_table(spark, bucketed, ticker_buckets=4).collect()) == first
 
 
 def _drop(spark, rows, schema, folder):
