@@ -28,6 +28,7 @@ def test_job_matches_sql(spark, data_root, job, sql):
 
 
 def test_strict_recode(spark):
+    # Made-up outcome texts, dirty on purpose.
     texts = ["yes", "no", "YES", " no", "unknown", "", None, "7", " -12 ", "+5", "1.5", "1e3", "99999999999"]
     df = spark.createDataFrame([(t,) for t in texts], "y string")
     got = [r.code for r in df.select(recode_outcome("y").alias("code")).collect()]

@@ -22,6 +22,7 @@ def test_job_matches_sql(spark, data_root, job, sql):
 
 
 def test_cleaning_keeps_nan_and_codes_exactly(spark):
+    # Made-up samples: nulls, NaN and badly written species on purpose.
     rows = [
         (1, None, float("nan"), 1.0, 0.2, "Iris-versicolor"),
         (2, 5.0, 3.0, 1.0, 0.2, " Iris-virginica"),

@@ -22,6 +22,7 @@ T = dt.datetime
 
 
 def test_upsert_keeps_latest_and_is_idempotent(spark, tmp_path):
+    # Made-up bars: a revision, a repeat, an older copy and a new key.
     path = str(tmp_path / "bars")
     base = spark.createDataFrame(
         [_bar("AAAA", D1, 10.0, T(2013, 12, 30, 18)), _bar("BBBB", D1, 20.0, T(2013, 12, 30, 18))],
@@ -83,6 +84,7 @@ def _contact(cid, ts, recorded, y):
 
 
 def test_bank_month_stream_counts_each_contact_once(spark, tmp_path):
+    # Made-up contacts: a repeat, a padded outcome and a call recorded late.
     src, ck, table = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "table")
     jan, feb = T(2020, 1, 20, 10), T(2020, 2, 3, 10)
     _drop(spark, [_contact(1, jan, jan, "yes"), _contact(2, jan, jan, " no")], BANK_CONTACTS, src)

@@ -25,6 +25,7 @@ def test_infer_reads_path_with_spaces(spark, tmp_path):
 
 
 def test_semicolon_quotes_and_spaces(spark, tmp_path):
+    # A made-up export with awkward quoting, padding and a line break inside a field.
     text = 'id;y;notes\n1;" no";"a;b"\n2;YES;"say ""hi""\nsecond line"\n3;;\n'
     _write(str(tmp_path / "bank" / "p.csv"), text)
     df = csv_delimited(spark, str(tmp_path / "bank"), sep=";", multi_line=True)
@@ -35,6 +36,7 @@ def test_semicolon_quotes_and_spaces(spark, tmp_path):
 
 
 def test_typed_binds_by_position_and_nulls_bad_numbers(spark, tmp_path):
+    # Made-up rows with an unparsable number on purpose.
     _write(str(tmp_path / "f" / "p.csv"), "A,B,C\n1,n/a,x\n2,NaN,y\n3,2.5,\n")
     schema = StructType(
         [StructField("id", LongType()), StructField("v", DoubleType()), StructField("s", StringType())]
