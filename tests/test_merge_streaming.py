@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tessera.plans.bars_merge import read_bar_table, upsert_bars, write_bar_table
 from tessera.sources.schemas import BANK_CONTACTS, STOCK_BARS
