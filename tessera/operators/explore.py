@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import guarded_corr, safe_ratio
+from tessera.functions.columns import guarded_corr, reported, safe_ratio
 
 
 def _q(name: str) -> Column:
@@ -62,7 +62,8 @@ def describe(
 ) -> DataFrame:
     """Typed summary per column (and per ``keys`` group): n, mean, stddev, min, max.
 
-    Unlike ``DataFrame.describe`` the statistics stay doubles. stddev is the sample deviation
+    Unlike ``DataFrame.describe`` the statistics stay doubles (mean and stddev reported to 10
+    significant digits). stddev is the sample deviation
     (null for n < 2); all but n are null when n = 0. One aggregate computes every column; the
     small result is then turned into one row per column.
     """
@@ -85,8 +86,8 @@ def describe(
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"n{i}").alias("n"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
+            reported(f"mean{i}").alias("mean"),
+            reported(f"sd{i}").alias("stddev"),
             F.col(f"min{i}").alias("min"),
             F.col(f"max{i}").alias("max"),
         )
@@ -115,7 +116,8 @@ def percent_where(
     """100 * matching rows / all rows, in one scan; rows where the predicate is null count in
     the denominator only."""
     hits = F.count_if(F.coalesce(predicate, F.lit(False)))
-    agg = (F.try_divide(hits.cast("double"), F.count(F.lit(1)).cast("double")) * 100).alias(name)
+    pct = F.try_divide(hits.cast("double"), F.count(F.lit(1)).cast("double")) * 100
+    agg = reported(pct).alias(name)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 
@@ -124,7 +126,7 @@ def pearson_corr(
 ) -> DataFrame:
     """Pearson correlation of ``a`` and ``b`` (per ``keys``); null for fewer than two complete
     rows or a constant side."""
-    agg = guarded_corr(_q(a), _q(b)).alias(name)
+    agg = reported(guarded_corr(_q(a), _q(b))).alias(name)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 
@@ -146,7 +148,8 @@ def monthly_avg(
 ) -> DataFrame:
     """Mean of ``col`` per calendar month number, pooling the same month across years."""
     month = F.month(_q(date)).cast("int").alias("month")
-    return df.groupBy(*keys, month).agg(F.avg(_q(col)).alias(name or f"avg_{col.lower()}"))
+    mean = reported(F.avg(_q(col)))
+    return df.groupBy(*keys, month).agg(mean.alias(name or f"avg_{col.lower()}"))
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
