@@ -92,7 +92,7 @@ def test_least_squares_fit(spark, medium):
         assert fit[name] == pytest.approx(want, rel=1e-4, abs=1e-12)
 
 
-def _tuning_checks(rows, metric):
+def _assert_tuning(rows, metric):
     assert len(rows) == 12 and sum(r.chosen for r in rows) == 1
     best = min(r[metric] for r in rows)
     assert [r for r in rows if r.chosen][0][metric] == best
@@ -103,7 +103,7 @@ def _tuning_checks(rows, metric):
 
 
 def test_tuning_holdout_and_tuned_predictions(spark, medium):
-    best = _tuning_checks(bank_models.bank_tuning_holdout_scores(spark, medium).collect(), "rmse")
+    best = _assert_tuning(bank_models.bank_tuning_holdout_scores(spark, medium).collect(), "rmse")
     pts = bank_models.regression_points(spark, medium)
     train = pts.filter(F.col("part") == "train")
     mean = train.agg(F.avg("label")).first()[0]
@@ -116,7 +116,7 @@ def test_tuning_holdout_and_tuned_predictions(spark, medium):
 
 
 def test_tuning_kfold(spark, medium):
-    best = _tuning_checks(bank_models.bank_tuning_kfold(spark, medium).collect(), "mean_rmse")
+    best = _assert_tuning(bank_models.bank_tuning_kfold(spark, medium).collect(), "mean_rmse")
     train = bank_models.regression_points(spark, medium).filter(F.col("part") == "train")
     spread = train.agg(F.stddev_pop("label")).first()[0]
     assert best <= 0.95 * spread
