@@ -50,7 +50,7 @@ def labelled_points(df: DataFrame, yes: float = 1.0, no: float = 2.0) -> DataFra
     )
 
 
-# Distinct contacts in SQL, shared by the reference queries below.
+# Distinct contacts in SQL, shared by the SQL statements of the same answers below.
 CONTACTS_SQL = "SELECT DISTINCT ON (contact_id) * FROM bank_contacts"
 
 _RECODE_SQL = """CASE WHEN y = 'yes' THEN 1 WHEN y = 'no' THEN 2

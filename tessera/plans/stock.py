@@ -39,7 +39,7 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
     return current_bars(raw_bars(spark, root))
 
 
-# Current bars in SQL, shared by the reference queries below.
+# Current bars in SQL, shared by the SQL statements of the same answers below.
 CURRENT_BARS_SQL = """
     SELECT * FROM stock_bars
     QUALIFY row_number() OVER (PARTITION BY ticker, Date ORDER BY loaded_at DESC) = 1
