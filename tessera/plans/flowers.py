@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import features, supervised
@@ -53,22 +53,21 @@ FROM flower_samples
 
 
 def flower_label_index(spark: SparkSession, root: str) -> DataFrame:
-    """Each species code with its row count and its index by falling frequency.
+    """Each species code with its row count and its index by falling frequency, ties by label
+    text: the numbering a frequency-ordered ``StringIndexer`` gives the classifier's labels.
 
-    The index comes from a fitted ``StringIndexer`` (the label stage of the classifier), whose
-    fit gathers one count per distinct label; the counts come from a partial aggregate.
+    One partial aggregate counts the codes; the ranking runs over that result, which holds at
+    most one row per code (three by construction).
     """
-    coded = clean(raw_samples(spark, root)).select(
-        "species_code", F.col("species_code").cast("string").alias("label")
-    )
-    model = features.index_labels("label", "label_index").fit(coded)
-    order = F.array(*[F.lit(x) for x in model.labels])
-    counts = coded.groupBy("species_code", "label").agg(F.count(F.lit(1)).alias("rows"))
+    coded = clean(raw_samples(spark, root)).select("species_code")
+    counts = coded.groupBy("species_code").agg(F.count(F.lit(1)).alias("rows"))
+    counts = counts.withColumn("label", F.col("species_code").cast("string"))
+    order = Window.orderBy(F.col("rows").desc(), F.col("label").asc())
     return counts.select(
         "species_code",
         "label",
         "rows",
-        (F.array_position(order, F.col("label")) - 1).cast("double").alias("label_index"),
+        (F.row_number().over(order) - 1).cast("double").alias("label_index"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import flowers, wholesale
 from tests.conftest import assert_matches_sql, table_dirs
@@ -56,3 +57,14 @@ def test_forest_importance_favours_petals(spark, medium):
     rows = {r.feature: r.importance for r in flowers.flower_forest_feature_importance(spark, medium).collect()}
     assert sum(rows.values()) == pytest.approx(1.0)
     assert rows["petalLength"] + rows["petalWidth"] > rows["sepalLength"] + rows["sepalWidth"]
+
+
+def test_label_index_agrees_with_string_indexer(spark, small):
+    from tessera.operators import features
+
+    coded = flowers.clean(flowers.raw_samples(spark, small)).select(
+        F.col("species_code").cast("string").alias("label")
+    )
+    labels = features.index_labels("label", "i").fit(coded).labels
+    got = sorted((r.label_index, r.label) for r in flowers.flower_label_index(spark, small).collect())
+    assert [label for _, label in got] == list(labels)
