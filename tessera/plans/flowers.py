@@ -112,39 +112,41 @@ def forest_points(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def forest_predictions(pts: DataFrame) -> DataFrame:
-    """Fit the indexers on all rows, the 10-tree forest on the train part, and score the test
-    part with the predicted code decoded back to its label text."""
+def forest_model(pts: DataFrame):
+    """Fit the indexers on all rows and the 10-tree forest on the train part; the fitted
+    pipeline also decodes predicted codes back to their label text."""
     label_model = features.index_labels("label_text", "indexedLabel").fit(pts)
     feature_model = features.index_features("features", "indexedFeatures", 4).fit(pts)
-    train = pts.filter(F.col("part") == "train")
-    test = pts.filter(F.col("part") == "test")
     stages = [
         label_model,
         feature_model,
         supervised.random_forest(FOREST_TREES, FOREST_SEED),
         features.decode_labels(label_model.labels, "prediction", "predicted_label"),
     ]
-    model = features.fit_pipeline(train, stages)
-    return supervised.predict(model, test)
+    return features.fit_pipeline(pts.filter(F.col("part") == "train"), stages)
+
+
+def forest_predictions(pts: DataFrame) -> DataFrame:
+    """The test part scored by the forest, with the predicted label text."""
+    return supervised.predict(forest_model(pts), pts.filter(F.col("part") == "test"))
 
 
 def flower_forest_classification(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of both parts, held-out accuracy and test error of the species forest."""
+    """Row counts of both parts, held-out accuracy and test error of the species forest.
+
+    Every cleaned row is scored once; one aggregate then gives both part sizes and the test
+    accuracy.
+    """
     pts = forest_points(spark, root)
-    scored = forest_predictions(pts)
+    scored = supervised.predict(forest_model(pts), pts)
+    test = F.col("part") == "test"
     hit = (F.col("predicted_label").cast("double") == F.col("species_code")).cast("double")
-    acc = scored.agg(F.avg(hit).alias("accuracy"))
-    counts = pts.agg(
+    stats = scored.agg(
         F.count_if(F.col("part") == "train").alias("n_train"),
-        F.count_if(F.col("part") == "test").alias("n_test"),
-    ).first()
-    return acc.select(
-        F.lit(counts["n_train"]).cast("bigint").alias("n_train"),
-        F.lit(counts["n_test"]).cast("bigint").alias("n_test"),
-        "accuracy",
-        (1 - F.col("accuracy")).alias("test_error"),
+        F.count_if(test).alias("n_test"),
+        F.avg(F.when(test, hit)).alias("accuracy"),
     )
+    return stats.withColumn("test_error", 1 - F.col("accuracy"))
 
 
 def flower_forest_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -156,12 +158,7 @@ def flower_forest_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def flower_forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """How much each measurement contributes to the species forest's splits (sums to 1)."""
-    pts = forest_points(spark, root)
-    label_model = features.index_labels("label_text", "indexedLabel").fit(pts)
-    feature_model = features.index_features("features", "indexedFeatures", 4).fit(pts)
-    train = pts.filter(F.col("part") == "train")
-    forest = supervised.random_forest(FOREST_TREES, FOREST_SEED)
-    model = features.fit_pipeline(train, [label_model, feature_model, forest])
-    weights = model.stages[-1].featureImportances.toArray()
+    model = forest_model(forest_points(spark, root))
+    weights = model.stages[2].featureImportances.toArray()
     rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(MEASUREMENTS, weights))]
     return spark.createDataFrame(rows, "slot int, feature string, importance double")
