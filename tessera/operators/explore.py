@@ -86,14 +86,16 @@ def describe(
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"n{i}").alias("n"),
-            reported(f"mean{i}").alias("mean"),
-            reported(f"sd{i}").alias("stddev"),
+            F.col(f"mean{i}").alias("mean"),
+            F.col(f"sd{i}").alias("stddev"),
             F.col(f"min{i}").alias("min"),
             F.col(f"max{i}").alias("max"),
         )
         for i, c in enumerate(cols)
     ]
-    return grouped.select(*keys, F.inline(F.array(*rows)))
+    long = grouped.select(*keys, F.inline(F.array(*rows)))
+    # Rounded once per output column, on the small unpivoted result.
+    return long.withColumns({"mean": reported("mean"), "stddev": reported("stddev")})
 
 
 def min_max(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
