@@ -34,7 +34,8 @@ def reply_examples(conversations: DataFrame) -> DataFrame:
     examples of a conversation repeat its context, so their size grows with the square of its
     turns; a conversation is held in one row.
     """
-    head = F.concat(F.lit("<s>"), F.regexp_replace(escaped(F.col("role")), "\n", r"\\\n"), F.lit("\n"))
+    role = F.replace(escaped(F.col("role")), F.lit("\n"), F.lit("\\\n"))
+    head = F.concat(F.lit("<s>"), role, F.lit("\n"))
     turns = conversations.select(
         "conv_id",
         F.struct(
