@@ -5,7 +5,7 @@ also start anywhere else, in another document or the same one, are removed.
 
 Three passes find the repeated windows without shuffling every window:
 
-1. Each window is represented by the lowest hash among its half-length runs. Equal windows have
+1. Each window is represented by the lowest hash among the runs of four fifths of its length. Equal windows have
    equal representatives at equal places, so how often a representative occurs is an upper bound of
    how often its windows do. Every partition sketches these counts in a count-min row, and the
    sketches are merged by range of cells.
@@ -83,24 +83,22 @@ class _Stream:
     def __init__(self, ids: list, texts: list[list[bytes]], length: int, hashes: _Hashes):
         self.ids, self.sizes = ids, np.array([len(t) for t in texts], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.length = length
         flat = (w for t in texts for w in t)
         self.words = np.fromiter(map(hashes.__getitem__, flat), np.uint64, int(self.sizes.sum()))
         self.document = np.repeat(np.arange(len(ids)), self.sizes)
         n = max(len(self.words) - length + 1, 0)
         # Windows over the border of two documents don't count.
         self.inside = self.document[:n] == self.document[len(self.words) - n :]
-        self.half = (length + 1) // 2
-        parts = _runs(self.words, self.half)
-        self.lowest = _extreme(np.minimum, parts, length - self.half + 1)
-        self.parts = parts
+        self.reach = length // 5
+        self.runs = _runs(self.words, length - self.reach)
+        self.lowest = _extreme(np.minimum, self.runs, self.reach + 1)
 
     def representatives(self) -> np.ndarray:
-        """The half-length runs that are lowest in some window, once for each place."""
-        reach = self.length - self.half
+        """The runs that are lowest in some window, once for each place."""
         lows = np.where(self.inside, self.lowest, np.uint64(0))
-        padded = np.concatenate([np.zeros(reach, np.uint64), lows, np.zeros(reach, np.uint64)])
-        return self.parts[_extreme(np.maximum, padded, reach + 1) == self.parts]
+        edge = np.zeros(self.reach, np.uint64)
+        highest = _extreme(np.maximum, np.concatenate([edge, lows, edge]), self.reach + 1)
+        return self.runs[highest == self.runs]
 
 
 def _streams(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Stream]:
@@ -156,15 +154,17 @@ def _sketch(docs: DataFrame, length: int, bits: int) -> bytes:
 
 
 def repeated_spans(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30) -> DataFrame:
-    """Spans of words to remove: rows (doc_id, first, size), possibly overlapping.
+    """Spans of words to remove: rows (doc_id, span), possibly overlapping.
 
+    A span is the place of its first word, from 0, times 2**32 plus its number of words.
     ``max_sketch_bits`` bounds the sketch that every task reads: 2**30 bits are 128 MB.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    # About one representative for 60 characters, and eight cells for each.
-    bits = int(min(max(np.ceil(np.log2(max(chars, 1) / 60 * 8)), 16), max_sketch_bits))
+    # Words have about 6 characters, and 2 of reach + 2 places hold a representative.
+    cells = 16 * max(chars, 1) / 6 * 2 / (length // 5 + 2)
+    bits = int(min(max(np.ceil(np.log2(cells)), 16), max_sketch_bits))
     sketch = spark.sparkContext.broadcast(_sketch(docs, length, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +182,7 @@ def repeated_spans(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30)
             groups = np.flatnonzero(new)
             many = np.diff(np.append(groups, len(at))) > 1
             single, told = groups[~many], groups[many]
-            # Windows found twice here are settled: neighbours join to spans, spread by place.
+            # Windows found twice here are settled: neighbours join to spans, dealt out by place.
             known = np.sort(at[np.repeat(many, np.diff(np.append(groups, len(at))))])
             cut = np.ones(len(known), bool)
             cut[1:] = (np.diff(known) > 1) | (np.diff(s.document[known]) > 0)
@@ -190,32 +190,31 @@ def repeated_spans(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30)
             size = np.diff(np.append(begin, len(known))) + length - 1
             begin = known[begin]
             places = np.concatenate([at[single], begin])
-            doc = s.document[places]
-            ids = pa.array(s.ids).take(pa.array(doc))
-            empty = pa.nulls(len(told), ids.type)
+            document = s.document[places]
+            span = (places - s.starts[document] << 32) + np.concatenate([np.full(len(single), length), size])
+            span[len(single) :] *= -1
+            ids = pa.array(s.ids).take(pa.array(document))
+            keys = np.concatenate([first[single], _mixed(begin.astype(np.uint64) ^ first.sum()), first[told]])
+            checks = np.concatenate([second[single], np.zeros(len(begin), np.int64), second[told]])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([first[single], _mixed(begin.astype(np.uint64) ^ first.sum()), first[told]]).view(np.int64)),
-                    pa.array(np.concatenate([second[single], np.full(len(begin), -1), second[told]])),
-                    pa.concat_arrays([ids, empty]),
-                    pa.array(np.concatenate([places - s.starts[doc], np.zeros(len(told), np.int64)]).astype(np.int32)),
-                    pa.array(np.concatenate([np.full(len(single), length), size, np.zeros(len(told), np.int64)]).astype(np.int32)),
-                    pa.array(np.repeat(np.array([1, 2], np.int32), [len(single), len(begin) + len(told)])),
+                    pa.array(keys.view(np.int64)), pa.array(checks), pa.concat_arrays([ids, pa.nulls(len(told), ids.type)]),
+                    pa.array(np.concatenate([span, np.zeros(len(told), np.int64)])),
                 ],
-                ["hash", "check", "doc_id", "first", "size", "copies"],
+                ["hash", "check", "doc_id", "span"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"hash long, check long, doc_id {id_type}, first int, size int, copies int"
-    total = F.sum("copies").over(Window.partitionBy("hash", "check"))
-    return (
-        docs.mapInArrow(candidates, schema).withColumn("total", total)
-        .where("total > 1 AND size > 0").select("doc_id", "first", "size")
+    # A span that isn't positive stands for windows known to be repeated, and has no place if it is 0.
+    found = docs.mapInArrow(candidates, f"hash long, check long, doc_id {id_type}, span long")
+    copies = F.sum(F.when(F.col("span") <= 0, 2).otherwise(1)).over(Window.partitionBy("hash", "check"))
+    return found.withColumn("copies", copies).where("copies > 1 AND span != 0").select(
+        "doc_id", F.abs("span").alias("span")
     )
 
 
 def _kept(words: list[bytes], spans: list[int]) -> list[bytes]:
-    """The words outside all spans; a span is its first word times 2**32 plus its size."""
+    """The words outside all spans."""
     covered = np.zeros(len(words) + 1, np.int64)
     spans = np.array(spans, np.int64)
     np.add.at(covered, spans >> 32, 1)
@@ -244,7 +243,7 @@ def _with_cut(docs: DataFrame, length: int, max_sketch_bits: int) -> DataFrame:
     """The documents with a column ``_cut``: their words counted, and the text without repeats."""
     spans = repeated_spans(docs, length, max_sketch_bits)
     spans = spans.groupBy(F.col("doc_id").alias("_span_id")).agg(
-        F.collect_list(F.expr("first * 4294967296L + size")).alias("_spans")
+        F.collect_list("span").alias("_spans")
     )
     both = docs.join(spans, docs["doc_id"] == spans["_span_id"], "left")
     return both.withColumn("_cut", _cut("text", "_spans")).drop("_span_id", "_spans")
