@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import stored
+from tessera.llm.storage import drop_documents, stored
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BETWEEN_WORDS = r"[\x00-/:-`{-\x7F]+"
@@ -98,7 +98,8 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
     marked = stored(marked, "decontamination-documents")
 
     hit = marked.where("size(prints) > 0").select(F.col("doc_id").alias("hit_id"), "prints")
-    hit = docs.join(hit, docs["doc_id"] == hit["hit_id"])
+    # The list of hit documents grows with the corpus, so it isn't broadcast.
+    hit = docs.join(hit.hint("merge"), docs["doc_id"] == hit["hit_id"])
     hit = hit.select("doc_id", "prints", word_array(F.col("text")).alias("words"))
     places = ", ".join(
         f"""transform(filter(transform({_lowest_runs("words", n)}, (x, i) ->
@@ -123,6 +124,4 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
     """The documents that hold no window of any item, unchanged."""
-    found = contamination(docs, items, length).where("n_hit > 0")
-    found = found.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(found, docs["doc_id"] == found["dropped_id"], "left_anti")
+    return drop_documents(docs, contamination(docs, items, length).where("n_hit > 0"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import stored
+from tessera.llm.storage import drop_documents, stored
 
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123)) + bytes(range(128, 256))
@@ -140,6 +140,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) ->
 
 def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents whose score is at least ``threshold``, unchanged."""
-    poor = score_quality(docs, labels).where(F.col("score") < threshold)
-    poor = poor.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(poor, docs["doc_id"] == poor["dropped_id"], "left_anti")
+    return drop_documents(docs, score_quality(docs, labels).where(F.col("score") < threshold))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.storage import stored
+from tessera.llm.storage import drop_documents, stored
 
 _digest = partial(xxhash.xxh64_intdigest, seed=42)
 _SLICE = 1 << 20  # shingles whose bits are counted at a time
@@ -186,6 +186,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents that remain when each near-duplicate group keeps its smallest doc_id."""
-    groups = near_duplicates(docs, shingle, max_bits)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    return drop_documents(docs, near_duplicates(docs, shingle, max_bits).where("doc_id != component_id"))

@@ -1,8 +1,9 @@
-"""Intermediate tables of the multi-pass operators."""
+"""Shared steps of the multi-pass operators: stored tables and removal of documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
@@ -17,3 +18,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id isn't in ``dropped``, with all their columns.
+
+    The list grows with the corpus, so it is joined by a shuffle rather than broadcast.
+    """
+    dropped = dropped.select(F.col("doc_id").alias("_dropped_id")).hint("merge")
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")

@@ -245,7 +245,7 @@ def _with_cut(docs: DataFrame, length: int, max_sketch_bits: int) -> DataFrame:
     spans = spans.groupBy(F.col("doc_id").alias("_span_id")).agg(
         F.collect_list("span").alias("_spans")
     )
-    both = docs.join(spans, docs["doc_id"] == spans["_span_id"], "left")
+    both = docs.join(spans.hint("merge"), docs["doc_id"] == spans["_span_id"], "left")
     return both.withColumn("_cut", _cut("text", "_spans")).drop("_span_id", "_spans")
 
 
