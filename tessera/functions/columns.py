@@ -106,35 +106,3 @@ def is_palindrome(text: ColumnOrName) -> Column:
     null."""
     t = _col(text)
     return t == F.reverse(t)
-
-
-REPORT_DIGITS = 10
-
-
-def reported(c: ColumnOrName, digits: int = REPORT_DIGITS) -> Column:
-    """A floating statistic rounded to ``digits`` significant digits for reporting.
-
-    Floating sums depend on the order partitions are combined in, so a mean, a deviation or a
-    correlation can change in its last bits from one run to the next; rounding far below any
-    meaningful precision makes reports repeatable. Null, NaN, zero and infinities pass through.
-    The value is scaled by an exact power of ten, rounded to an integer and scaled back.
-    """
-    x = _col(c).cast("double")
-    exponent = F.floor(F.log10(F.abs(x)))
-    up = F.lit(digits - 1) - exponent
-    scaled_up = F.round(x * F.pow(F.lit(10.0), up), 0) / F.pow(F.lit(10.0), up)
-    down = exponent - F.lit(digits - 1)
-    scaled_down = F.round(x / F.pow(F.lit(10.0), down), 0) * F.pow(F.lit(10.0), down)
-    passthrough = x.isNull() | F.isnan(x) | (x == 0) | (F.abs(x) == F.lit(float("inf")))
-    return F.when(passthrough, x).when(up >= 0, scaled_up).otherwise(scaled_down)
-
-
-def reported_sql(expr: str, digits: int = REPORT_DIGITS) -> str:
-    """The same rounding as ``reported`` written as SQL text around ``expr``."""
-    e = f"floor(log10(abs({expr})))"
-    return (
-        f"CASE WHEN {expr} IS NULL OR isnan({expr}) OR {expr} = 0 OR isinf({expr}) THEN {expr} "
-        f"WHEN {digits - 1} - {e} >= 0 "
-        f"THEN round({expr} * pow(10.0, {digits - 1} - {e})) / pow(10.0, {digits - 1} - {e}) "
-        f"ELSE round({expr} / pow(10.0, {e} - {digits - 1})) * pow(10.0, {e} - {digits - 1}) END"
-    )

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from tessera.functions.columns import guarded_corr, reported, safe_ratio
+from tessera.functions.columns import guarded_corr, safe_ratio
 
 
 def _q(name: str) -> Column:
@@ -60,26 +61,27 @@ def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
 def describe(
     df: DataFrame, cols: Sequence[str] | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Typed summary per column (and per ``keys`` group): n, mean, stddev, min, max.
+    """Summary per column (and per ``keys`` group): n, mean, stddev, min, max.
 
-    Unlike ``DataFrame.describe`` the statistics stay doubles (mean and stddev reported to 10
-    significant digits). stddev is the sample deviation
-    (null for n < 2); all but n are null when n = 0. One aggregate computes every column; the
-    small result is then turned into one row per column.
+    Without ``cols`` every number and text column is described. mean and stddev are doubles, null
+    for text; stddev is the sample deviation (null for n < 2); all but n are null when n = 0. min
+    and max are doubles, or text once a text column is among those described. One aggregate
+    computes every column; the small result is then turned into one row per column.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
     if cols is None:
-        numeric = ("int", "bigint", "smallint", "tinyint", "double", "float")
-        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() in numeric]
-        cols = [c for c in cols if c not in keys]
+        cols = [c for c, t in types.items() if isinstance(t, (NumericType, StringType)) and c not in keys]
+    texts = {c for c in cols if isinstance(types[c], StringType)}
+    bound = "string" if texts else "double"
     aggs = []
     for i, c in enumerate(cols):
-        v = _q(c).cast("double")
+        number = F.lit(None).cast("double") if c in texts else _q(c).cast("double")
         aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"sd{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
+            F.count(_q(c)).alias(f"n{i}"),
+            F.avg(number).alias(f"mean{i}"),
+            F.stddev_samp(number).alias(f"sd{i}"),
+            F.min(_q(c)).cast(bound).alias(f"min{i}"),
+            F.max(_q(c)).cast(bound).alias(f"max{i}"),
         ]
     grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
     rows = [
@@ -93,9 +95,7 @@ def describe(
         )
         for i, c in enumerate(cols)
     ]
-    long = grouped.select(*keys, F.inline(F.array(*rows)))
-    # Rounded once per output column, on the small unpivoted result.
-    return long.withColumns({"mean": reported("mean"), "stddev": reported("stddev")})
+    return grouped.select(*keys, F.inline(F.array(*rows)))
 
 
 def min_max(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -119,7 +119,7 @@ def percent_where(
     the denominator only."""
     hits = F.count_if(F.coalesce(predicate, F.lit(False)))
     pct = F.try_divide(hits.cast("double"), F.count(F.lit(1)).cast("double")) * 100
-    agg = reported(pct).alias(name)
+    agg = pct.alias(name)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 
@@ -128,7 +128,7 @@ def pearson_corr(
 ) -> DataFrame:
     """Pearson correlation of ``a`` and ``b`` (per ``keys``); null for fewer than two complete
     rows or a constant side."""
-    agg = reported(guarded_corr(_q(a), _q(b))).alias(name)
+    agg = guarded_corr(_q(a), _q(b)).alias(name)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 
@@ -150,7 +150,7 @@ def monthly_avg(
 ) -> DataFrame:
     """Mean of ``col`` per calendar month number, pooling the same month across years."""
     month = F.month(_q(date)).cast("int").alias("month")
-    mean = reported(F.avg(_q(col)))
+    mean = F.avg(_q(col))
     return df.groupBy(*keys, month).agg(mean.alias(name or f"avg_{col.lower()}"))
 
 

@@ -9,6 +9,10 @@ never read or rewritten.
 Every combine rule here is idempotent: merging the same batch twice leaves the table as it was
 after the first merge, so a job that is retried, or a stream that replays a micro-batch after a
 restart, cannot double-apply it.
+
+Replacing partitions is not atomic, so a merge first completes its staged result and marks it. If
+a merge stops while replacing, the next one finds the mark and applies the staged result again
+before it does anything else; no stored row is lost.
 """
 
 from __future__ import annotations
@@ -20,9 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.operators.persistence import persisted
 from tessera.operators.versions import latest_version
 
 
+_STAGED, _APPLIED = "_STAGED", "_APPLIED"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -35,6 +43,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _mark(spark: SparkSession, folder: str, mark: str) -> None:
+    fs, jpath = _fs(spark, f"{folder}/{mark}")
+    fs.create(jpath, True).close()
+
+
+def _unapplied(spark: SparkSession, root: str) -> list[str]:
+    """Staged results under ``root`` that are complete but not known to be applied."""
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    folders = [str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isDirectory()]
+    return [
+        f for f in folders if path_exists(spark, f"{f}/{_STAGED}") and not path_exists(spark, f"{f}/{_APPLIED}")
+    ]
+
+
+def _replace(spark: SparkSession, staging: str, path: str, schema: StructType, names: Sequence[str]) -> None:
+    """Replace the partitions of the table that ``staging`` holds."""
+    (
+        read_partitioned(spark, staging, schema, names)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*names)
+        .parquet(path)
+    )
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     # Only ever called on a staging folder this module created in the same call.
     fs, jpath = _fs(spark, path)
@@ -99,9 +134,20 @@ def merge_into(
     * ``"replace"`` - the new row when the batch has the key (the batch holds one row per key);
     * ``"max:<col>"`` - one row per key with the greatest non-null ``<col>`` of old and new.
     """
+    with persisted(updates) as batch:
+        _merge(batch, path, keys, partitions, combine, version, staging_root or path + "_staging")
+
+
+def _merge(
+    updates: DataFrame, path: str, keys: Sequence[str], partitions: Mapping[str, Column],
+    combine: str, version: str | None, staging_root: str,
+) -> None:
     spark = updates.sparkSession
     schema = updates.schema
     names = list(partitions)
+    for staging in _unapplied(spark, staging_root):
+        _replace(spark, staging, path, schema, names)
+        _mark(spark, staging, _APPLIED)
     upd = updates.withColumns({n: e.cast("string") for n, e in partitions.items()})
     if not path_exists(spark, path):
         upd.limit(0).write.mode("overwrite").partitionBy(*names).parquet(path)
@@ -126,15 +172,11 @@ def merge_into(
 
     # The merged partitions are staged first: a table cannot be overwritten by a job that is
     # still reading it. The staging folder is this call's own and is removed afterwards.
-    staging = f"{staging_root or path + '_staging'}/{uuid.uuid4().hex}"
+    staging = f"{staging_root}/{uuid.uuid4().hex}"
     _clustered(merged, names).write.mode("overwrite").partitionBy(*names).parquet(staging)
-    staged = read_partitioned(spark, staging, schema, names)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*names)
-        .parquet(path)
-    )
+    _mark(spark, staging, _STAGED)
+    _replace(spark, staging, path, schema, names)
+    _mark(spark, staging, _APPLIED)
     _remove_own(spark, staging)
 
 

@@ -2,8 +2,8 @@
 
 Contacts may be sent more than once; rows equal in ``contact_id`` are copies, so every job works
 on one row per contact. The de-duplication shuffles on ``contact_id`` with a partial aggregate
-before the exchange. ``client_id`` is never a shuffle key here: one placeholder client holds a
-tenth of all rows.
+before the exchange. One placeholder client holds a tenth of all rows, so rows meet by
+``client_id`` only in partial aggregates and in a join whose skewed side can be split.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import recode_outcome
-from tessera.operators import features
+from tessera.operators import explore, features
 from tessera.operators.cleaning import binarize_label, quarantine_split, rename_column
 from tessera.operators.versions import distinct_copies
 from tessera.session import work_dir
@@ -156,6 +156,47 @@ def dedupe_bank_contacts(spark: SparkSession, root: str) -> DataFrame:
 DEDUPE_BANK_CONTACTS_SQL = CONTACTS_SQL
 
 
+def bank_contacts_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of every number and text column over all rows, repeats included."""
+    return explore.describe(read_table(spark, root, "bank_contacts"))
+
+
+def client_history(contacts: DataFrame) -> DataFrame:
+    """Per client, the calls, their span, and how many it took until the first 'yes'.
+
+    ``contacts`` holds each contact once. The calls up to the first 'yes' are counted against each
+    client's own first 'yes', which is joined back by client; only the aggregates need a client's
+    rows together, and those are reduced before the shuffle.
+    """
+    yes = F.when(F.col("y") == "yes", F.col("contact_ts"))
+    clients = contacts.groupBy("client_id").agg(
+        F.count("*").alias("contacts"),
+        F.min("contact_ts").alias("first_call"),
+        F.max("contact_ts").alias("last_call"),
+        F.count(yes).alias("yes_count"),
+        F.min(yes).alias("first_yes"),
+    )
+    won = clients.where("first_yes IS NOT NULL").select("client_id", "first_yes")
+    calls = contacts.join(won, "client_id").where("contact_ts <= first_yes")
+    calls = calls.groupBy("client_id").agg(F.count("*").alias("calls_to_yes"))
+    return clients.join(calls, "client_id", "left")
+
+
+def bank_client_history(spark: SparkSession, root: str) -> DataFrame:
+    """Call history of every client."""
+    return client_history(contacts(spark, root, "contact_id", "client_id", "contact_ts", "y"))
+
+
+BANK_CLIENT_HISTORY_SQL = f"""
+WITH c AS ({CONTACTS_SQL}),
+f AS (SELECT *, min(contact_ts) FILTER (y = 'yes') OVER (PARTITION BY client_id) AS won FROM c)
+SELECT client_id, count(*) AS contacts, min(contact_ts) AS first_call, max(contact_ts) AS last_call,
+       count(*) FILTER (y = 'yes') AS yes_count, min(won) AS first_yes,
+       CASE WHEN min(won) IS NOT NULL THEN count(*) FILTER (contact_ts <= won) END AS calls_to_yes
+FROM f GROUP BY 1
+"""
+
+
 def contact_problems() -> Column:
     """'bad_outcome' unless y is exactly 'yes' or 'no'; else 'missing_feature' when a model
     feature is null; null for a usable contact."""
@@ -170,8 +211,7 @@ def contact_problems() -> Column:
 def validate_bank_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined contacts with their reason; usable ones go to the clean table."""
     path = work_dir(spark, "validate_bank_contacts")
-    df = contacts(spark, root, "contact_id", "y", *FEATURES)
-    _, quarantine = quarantine_split(df, contact_problems(), path)
+    _, quarantine = quarantine_split(contacts(spark, root), contact_problems(), path)
     return quarantine.select("contact_id", "reason")
 
 

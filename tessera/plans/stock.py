@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import guarded_corr, reported, reported_sql
+from tessera.functions.columns import guarded_corr
 from tessera.operators import explore
 from tessera.operators.cleaning import quarantine_split
 from tessera.operators.versions import latest_version
@@ -65,7 +65,7 @@ def monthly_avg_close(spark: SparkSession, root: str) -> DataFrame:
 
 MONTHLY_AVG_CLOSE_SQL = f"""
 WITH cur AS ({CURRENT_BARS_SQL})
-SELECT ticker, CAST(month(Date) AS INTEGER) AS month, {reported_sql("avg(Close)")} AS avg_close
+SELECT ticker, CAST(month(Date) AS INTEGER) AS month, avg(Close) AS avg_close
 FROM cur GROUP BY 1, 2
 """
 
@@ -101,7 +101,7 @@ def yearly_high_volume_corr(spark: SparkSession, root: str) -> DataFrame:
     both = F.col("High").isNotNull() & F.col("Volume").isNotNull()
     year = F.year("Date").cast("int").alias("year")
     return cur.groupBy("ticker", year).agg(
-        F.count_if(both).alias("n"), reported(guarded_corr("High", "Volume")).alias("corr")
+        F.count_if(both).alias("n"), guarded_corr("High", "Volume").alias("corr")
     )
 
 
@@ -111,7 +111,7 @@ SELECT ticker, CAST(year(Date) AS INTEGER) AS year,
        CAST(count_if(High IS NOT NULL AND Volume IS NOT NULL) AS BIGINT) AS n,
        CASE WHEN stddev_samp(CASE WHEN Volume IS NOT NULL THEN High END) > 0
              AND stddev_samp(CASE WHEN High IS NOT NULL THEN Volume END) > 0
-            THEN {reported_sql("corr(High, Volume)")} END AS corr
+            THEN corr(High, Volume) END AS corr
 FROM cur GROUP BY 1, 2
 """
 
@@ -123,7 +123,7 @@ def close_describe(spark: SparkSession, root: str) -> DataFrame:
 
 CLOSE_DESCRIBE_SQL = f"""
 WITH cur AS ({CURRENT_BARS_SQL})
-SELECT count(Close) AS n, {reported_sql("avg(Close)")} AS mean, {reported_sql("stddev_samp(Close)")} AS stddev,
+SELECT count(Close) AS n, avg(Close) AS mean, stddev_samp(Close) AS stddev,
        min(Close) AS min, max(Close) AS max
 FROM cur
 """
@@ -168,8 +168,8 @@ long AS (
            CAST(Volume AS DOUBLE) AS Volume, CAST(AdjClose AS DOUBLE) AS AdjClose FROM cur)
   UNPIVOT INCLUDE NULLS (v FOR column_name IN (Open, High, Low, Close, Volume, AdjClose))
 )
-SELECT ticker, column_name, count(v) AS n, {reported_sql("avg(v)")} AS mean,
-       {reported_sql("stddev_samp(v)")} AS stddev,
+SELECT ticker, column_name, count(v) AS n, avg(v) AS mean,
+       stddev_samp(v) AS stddev,
        min(v) AS min, max(v) AS max
 FROM long GROUP BY 1, 2
 """
@@ -249,7 +249,37 @@ def percent_high_above_500(spark: SparkSession, root: str) -> DataFrame:
 
 PERCENT_HIGH_ABOVE_500_SQL = f"""
 WITH cur AS ({CURRENT_BARS_SQL})
-SELECT ticker, {reported_sql("100.0 * count_if(High > 500) / count(*)")} AS pct FROM cur GROUP BY 1
+SELECT ticker, 100.0 * count_if(High > 500) / count(*) AS pct FROM cur GROUP BY 1
+"""
+
+
+def monthly_returns(bars: DataFrame) -> DataFrame:
+    """Per ticker and calendar month, the first and last known Close and the return between them."""
+    close = F.col("Close")
+    known = close.isNotNull() & ~F.isnan(close)
+    return (
+        current_bars(bars.select("ticker", "Date", "Close", "loaded_at"))
+        .groupBy("ticker", F.trunc("Date", "month").alias("month_start"))
+        .agg(
+            F.min_by("Close", F.when(known, F.col("Date"))).alias("first_close"),
+            F.max_by("Close", F.when(known, F.col("Date"))).alias("last_close"),
+        )
+        .withColumn("monthly_return", F.try_divide("last_close", "first_close") - 1)
+    )
+
+
+def stock_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly returns of every ticker."""
+    return monthly_returns(raw_bars(spark, root))
+
+
+STOCK_MONTHLY_RETURNS_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL}),
+m AS (SELECT ticker, CAST(date_trunc('month', Date) AS DATE) AS month_start,
+             arg_min(Close, Date) FILTER (NOT isnan(Close)) AS first_close,
+             arg_max(Close, Date) FILTER (NOT isnan(Close)) AS last_close
+      FROM cur GROUP BY 1, 2)
+SELECT *, last_close / nullif(first_close, 0) - 1 AS monthly_return FROM m
 """
 
 
@@ -263,7 +293,7 @@ WITH cur AS ({CURRENT_BARS_SQL})
 SELECT ticker,
        CASE WHEN stddev_samp(CASE WHEN Volume IS NOT NULL THEN High END) > 0
              AND stddev_samp(CASE WHEN High IS NOT NULL THEN Volume END) > 0
-            THEN {reported_sql("corr(High, Volume)")} END AS corr
+            THEN corr(High, Volume) END AS corr
 FROM cur GROUP BY 1
 """
 
@@ -285,29 +315,27 @@ SELECT Date, max(High) AS max_high, count(*) AS tickers FROM cur GROUP BY 1
 def exam_report(bars: DataFrame) -> DataFrame:
     """Per ticker, every answer of the daily-price exam over its current bars.
 
-    Two per-ticker aggregates (the statistics, and the peak day as a top-1 per ticker) are each
-    reduced inside the tasks before their shuffle, then joined on ticker; both sides arrive
-    hash-partitioned by ticker, so the join adds no exchange.
+    One aggregate gives them all: the peak day is the greatest (High, negated day), so the
+    earliest of equal highs.
     """
     cur = current_bars(bars.select("ticker", "Date", "High", "Close", "Volume", "loaded_at"))
     high, close, volume = F.col("High"), F.col("Close"), F.col("Volume")
+    peak = F.struct(high.alias("high"), (-F.unix_date("Date")).alias("day"))
     stats = cur.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("days"),
         F.count_if(F.coalesce(_close_below(), F.lit(False))).alias("close_below_600"),
-        reported(
+        (
             F.count_if(F.coalesce(high > F.lit(500.0), F.lit(False))).cast("double")
             * 100
             / F.count(F.lit(1))
         ).alias("pct_high_above_500"),
         F.min(volume).alias("min_volume"),
         F.max(volume).alias("max_volume"),
-        reported(guarded_corr("High", "Volume")).alias("corr_high_volume"),
-        reported(F.avg(close)).alias("mean_close"),
-    )
-    peaks = explore.peak_rows(cur, "High", ["Date"], keys=["ticker"]).select(
-        "ticker", F.col("Date").alias("peak_date"), F.col("High").alias("peak_high")
+        guarded_corr("High", "Volume").alias("corr_high_volume"),
+        F.avg(close).alias("mean_close"),
+        F.max(F.when(high.isNotNull(), peak)).alias("peak"),
     )
-    return stats.join(peaks, "ticker", "left").select(
+    return stats.select(
         "ticker",
         "days",
         "close_below_600",
@@ -315,8 +343,8 @@ def exam_report(bars: DataFrame) -> DataFrame:
         "min_volume",
         "max_volume",
         "corr_high_volume",
-        "peak_date",
-        "peak_high",
+        F.date_from_unix_date(-F.col("peak.day")).alias("peak_date"),
+        F.col("peak.high").alias("peak_high"),
         "mean_close",
     )
 
@@ -332,12 +360,12 @@ WITH cur AS ({CURRENT_BARS_SQL}),
 stats AS (
   SELECT ticker, count(*) AS days,
          CAST(count_if(Close < 600 AND NOT isnan(Close)) AS BIGINT) AS close_below_600,
-         {reported_sql("100.0 * count_if(High > 500) / count(*)")} AS pct_high_above_500,
+         100.0 * count_if(High > 500) / count(*) AS pct_high_above_500,
          min(Volume) AS min_volume, max(Volume) AS max_volume,
          CASE WHEN stddev_samp(CASE WHEN Volume IS NOT NULL THEN High END) > 0
                AND stddev_samp(CASE WHEN High IS NOT NULL THEN Volume END) > 0
-              THEN {reported_sql("corr(High, Volume)")} END AS corr_high_volume,
-         {reported_sql("avg(Close)")} AS mean_close
+              THEN corr(High, Volume) END AS corr_high_volume,
+         avg(Close) AS mean_close
   FROM cur GROUP BY 1),
 peaks AS (
   SELECT ticker, Date AS peak_date, High AS peak_high FROM cur WHERE High IS NOT NULL

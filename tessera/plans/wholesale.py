@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import reported_sql
 from tessera.operators import clustering, explore, features
 from tessera.operators.versions import distinct_copies
 from tessera.sources.tables import read_table
@@ -45,8 +44,8 @@ WITH long AS (
            CAST(Delicassen AS DOUBLE) AS Delicassen FROM wholesale_spend)
   UNPIVOT INCLUDE NULLS (v FOR column_name IN
     (Fresh, Milk, Grocery, Frozen, Detergents_Paper, Delicassen)))
-SELECT column_name, count(v) AS n, {reported_sql("avg(v)")} AS mean,
-       {reported_sql("stddev_samp(v)")} AS stddev,
+SELECT column_name, count(v) AS n, avg(v) AS mean,
+       stddev_samp(v) AS stddev,
        min(v) AS min, max(v) AS max
 FROM long GROUP BY 1
 """

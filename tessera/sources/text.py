@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 # Options that read back what a standard writer produces: RFC 4180 quoting (a quote inside a
 # quoted field is doubled), fields kept with their surrounding spaces.
@@ -84,5 +84,17 @@ def read_typed_csv(
     sep: str = ",",
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a headed export with inferred types, then cast each column to ``schema``."""
-    return conform(csv_delimited(spark, path, sep=sep, multi_line=multi_line), schema)
+    """Read a headed export with inferred types, then cast each column to ``schema``.
+
+    Timestamps are read as declared, not as inferred: an inferred one is an instant in the
+    session's time zone, where some wall-clock times don't exist.
+    """
+    inferred = csv_delimited(spark, path, sep=sep, multi_line=multi_line).schema
+    declared = {f.name: f.dataType for f in schema}
+    types = StructType()
+    for f in inferred:
+        types.add(f.name, declared.get(f.name, f.dataType) if isinstance(f.dataType, TimestampType) else f.dataType)
+    df = spark.read.csv(
+        path, schema=types, sep=sep, header=True, multiLine=multi_line, mode="PERMISSIVE", **_TEXT_OPTIONS
+    )
+    return conform(df, schema)

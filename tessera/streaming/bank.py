@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tessera.operators.merge import merge_into, read_merged
 from tessera.sources.schemas import BANK_CONTACTS
 
-MONTHLY = StructType(
+OUTCOMES = StructType(
     [
-        StructField("month_start", DateType()),
-        StructField("contacts", LongType()),
-        StructField("yes_count", LongType()),
-        StructField("no_count", LongType()),
+        StructField("contact_id", LongType()),
+        StructField("contact_ts", TimestampNTZType()),
+        StructField("y", StringType()),
     ]
 )
 
@@ -25,57 +24,43 @@ def start_outcomes_by_month(
     source: str,
     table: str,
     checkpoint: str,
-    lateness: str = "31 days",
     max_files: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
-    """Count distinct contacts, exact 'yes' and exact 'no' outcomes per month of ``contact_ts``.
+    """Keep ``table`` holding every contact's outcome once, partitioned by the month of the call.
 
-    Rows are recorded up to 30 days after the call, so the event-time watermark trails the
-    newest call by ``lateness``; repeats of a contact are dropped while its call is within the
-    watermark, after which its de-duplication state is released (state stays bounded by about
-    a month of contacts). The per-month counts are streaming state; each micro-batch emits the
-    months it changed and replaces them in ``table``, which a replayed batch rewrites with the
-    same values.
+    Each micro-batch is merged by contact, so files may come in any order and a contact may be
+    repeated or recorded however late: it is counted once and never lost. The table is the only
+    state, and a replayed batch leaves it as it was.
     """
     reader = spark.readStream.schema(BANK_CONTACTS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = reader.parquet(source).select(
-        "contact_id",
-        "contact_ts",
-        "y",
-        # Watermarks need an instant; the month is taken from the stored wall-clock time.
-        F.col("contact_ts").cast("timestamp").alias("event_time"),
-    )
-    unique = rows.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["contact_id"])
-    y = F.col("y")
-    counts = unique.groupBy(F.trunc("contact_ts", "month").cast("date").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("contacts"),
-        F.count_if(F.coalesce(y == "yes", F.lit(False))).alias("yes_count"),
-        F.count_if(F.coalesce(y == "no", F.lit(False))).alias("no_count"),
-    )
+    rows = reader.parquet(source).select("contact_id", "contact_ts", "y")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_into(
-            batch,
+            batch.distinct(),
             table,
-            ["month_start"],
-            {"year_part": F.year("month_start")},
+            ["contact_id"],
+            {"call_month": F.date_format("contact_ts", "yyyy-MM")},
             combine="replace",
             staging_root=f"{checkpoint}/staging",
         )
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def outcomes_by_month(spark: SparkSession, table: str) -> DataFrame:
-    """The monthly table with ``other_count``: contacts whose outcome is neither exact value."""
-    df = read_merged(spark, table, MONTHLY, ["year_part"])
-    return df.withColumn("other_count", F.col("contacts") - F.col("yes_count") - F.col("no_count"))
+    """Contacts per month of the call, with exact 'yes', exact 'no' and all other outcomes."""
+    y = F.col("y")
+    counts = read_merged(spark, table, OUTCOMES, ["call_month"]).groupBy(
+        F.trunc("contact_ts", "month").cast("date").alias("month_start")
+    ).agg(
+        F.count("*").alias("contacts"),
+        F.count_if(F.coalesce(y == "yes", F.lit(False))).alias("yes_count"),
+        F.count_if(F.coalesce(y == "no", F.lit(False))).alias("no_count"),
+    )
+    return counts.withColumn("other_count", F.expr("contacts - yes_count - no_count"))

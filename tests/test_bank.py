@@ -17,6 +17,7 @@ CASES = [
     (bank.bank_feature_index, bank.BANK_FEATURE_INDEX_SQL),
     (bank.bank_keyed_split, bank.BANK_KEYED_SPLIT_SQL),
     (bank.dedupe_bank_contacts, bank.DEDUPE_BANK_CONTACTS_SQL),
+    (bank.bank_client_history, bank.BANK_CLIENT_HISTORY_SQL),
     (bank.validate_bank_contacts, bank.VALIDATE_BANK_CONTACTS_SQL),
 ]
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 
+from tessera.operators import merge
 from tessera.plans.bars_merge import read_bar_table, upsert_bars, write_bar_table
 from tessera.sources.schemas import BANK_CONTACTS, STOCK_BARS
 from tessera.streaming import bank as bank_stream
@@ -98,3 +101,37 @@ def test_bank_month_stream_counts_each_contact_once(spark, tmp_path):
     }
     assert got == {dt.date(2020, 1, 1): (3, 1, 1, 1), dt.date(2020, 2, 1): (1, 0, 1, 0)}
     assert os.path.isdir(ck)
+
+
+def test_bank_month_stream_takes_files_in_any_order(spark, tmp_path):
+    # Made-up contacts over four years; the newest arrive first, and an old one is repeated last.
+    rows = [_contact(i, T(2018 + i % 4, 5, 3, 10), T(2018 + i % 4, 5, 3, 11), "yes") for i in range(12)]
+    by_year = [[r for i, r in enumerate(rows) if i % 4 == g] for g in range(4)]
+    seen = []
+    for n, order in enumerate([[3, 2, 1, 0], [0, 1, 2, 3], [2, 0, 3, 1]]):
+        src, ck, table = (str(tmp_path / f"{n}" / x) for x in ("src", "ck", "table"))
+        for g in order:
+            _drop(spark, by_year[g], BANK_CONTACTS, src)
+            bank_stream.start_outcomes_by_month(spark, src, table, ck, max_files=1).awaitTermination()
+        _drop(spark, by_year[0], BANK_CONTACTS, src)
+        bank_stream.start_outcomes_by_month(spark, src, table, ck, max_files=1).awaitTermination()
+        seen.append(sorted(tuple(r) for r in bank_stream.outcomes_by_month(spark, table).collect()))
+    assert seen[0] == [(dt.date(2018 + g, 5, 1), 3, 3, 0, 0) for g in range(4)]
+    assert seen[0] == seen[1] == seen[2]
+
+
+def test_merge_after_a_crash_loses_no_row(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "bars")
+    write_bar_table(spark.createDataFrame([_bar("AAAA", D1, 10.0, T(2013, 12, 30, 18))], STOCK_BARS), path)
+
+    def crash(*args):
+        # The old partition is gone and the new one isn't there yet.
+        shutil.rmtree(f"{path}/bar_month=2013-12")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_replace", crash)
+        with pytest.raises(RuntimeError):
+            upsert_bars(spark.createDataFrame([_bar("BBBB", D1, 20.0, T(2013, 12, 30, 18))], STOCK_BARS), path)
+    upsert_bars(spark.createDataFrame([_bar("CCCC", D1, 30.0, T(2013, 12, 30, 18))], STOCK_BARS), path)
+    assert {r.ticker for r in read_bar_table(spark, path).collect()} == {"AAAA", "BBBB", "CCCC"}

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -86,3 +88,26 @@ def test_random_split_is_disjoint_and_covering(spark):
     df = spark.range(1000)
     a, b = features.train_test_split(df, (0.7, 0.3), seed=1234)
     assert a.count() + b.count() == 1000 and a.join(b, "id").count() == 0
+
+
+def test_describe_covers_decimals_and_text_at_full_precision(spark):
+    rows = [(123456789012.345, Decimal("1.50"), "b"), (1e-300, Decimal("2.50"), "A"), (None, None, None)]
+    df = spark.createDataFrame(rows, "x double, d decimal(10,2), t string")
+    got = {r.column_name: r for r in explore.describe(df).collect()}
+    assert got["x"].mean == 123456789012.345 / 2 and got["x"].n == 2
+    assert (got["d"].mean, got["d"].min, got["d"].max) == (2.0, "1.50", "2.50")
+    assert (got["t"].n, got["t"].mean, got["t"].min, got["t"].max) == (2, None, "A", "b")
+
+
+def test_kmeans_does_not_depend_on_shuffle_partitions(spark):
+    points = spark.range(3000).selectExpr("array(double(id % 97), double(id * id % 89)) AS x")
+    points = points.select(array_to_vector("x").alias("features"))
+    before, centres = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in (3, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            model = clustering.kmeans(points.repartition(n), 5)
+            centres.append(sorted([round(v, 9) for v in c] for c in clustering.centres_of(model)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert centres[0] == centres[1]

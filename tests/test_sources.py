@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 from tessera.sources.text import csv_delimited, csv_infer, csv_typed, read_typed_csv
 
@@ -62,3 +65,16 @@ def test_read_typed_widens(spark, tmp_path):
     schema = StructType([StructField("id", LongType()), StructField("Volume", LongType())])
     df = read_typed_csv(spark, str(tmp_path / "w"), schema)
     assert [f.dataType for f in df.schema] == [LongType(), LongType()]
+
+
+def test_csv_keeps_wall_clock_times_that_a_time_zone_skips(spark, tmp_path):
+    schema = StructType([StructField("id", LongType()), StructField("at", TimestampNTZType())])
+    rows = [(1, dt.datetime(2019, 3, 10, 2, 30)), (2, dt.datetime(2019, 11, 3, 1, 30))]
+    path = str(tmp_path / "times")
+    spark.createDataFrame(rows, schema).write.csv(path, header=True)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(tuple(r) for r in read_typed_csv(spark, path, schema).collect()) == rows
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -29,6 +29,7 @@ CASES = [
     (stock.high_volume_corr, stock.HIGH_VOLUME_CORR_SQL),
     (stock.daily_max_high, stock.DAILY_MAX_HIGH_SQL),
     (stock.stock_exam_report, stock.STOCK_EXAM_REPORT_SQL),
+    (stock.stock_monthly_returns, stock.STOCK_MONTHLY_RETURNS_SQL),
     (stock.validate_stock_bars, stock.VALIDATE_STOCK_BARS_SQL),
 ]
 
@@ -108,3 +109,15 @@ def test_current_bars_plan_limits_before_shuffle(spark, small):
     assert "WindowGroupLimit" in plan
     scan = stock.yearly_max_high(spark, small)._jdf.queryExecution().sparkPlan().toString()
     assert "Open" not in scan.split("ReadSchema")[-1]
+
+
+def test_monthly_returns_on_known_bars(spark):
+    # Made-up closes: a gap at the start of the month, a NaN at its end, and a month without any.
+    day, nan = dt.date, float("nan")
+    rows = [("A", day(2012, 3, 1), None), ("A", day(2012, 3, 2), 10.0), ("A", day(2012, 3, 9), 15.0),
+            ("A", day(2012, 3, 12), nan), ("A", day(2015, 3, 2), 4.0), ("A", day(2015, 4, 1), None)]
+    rows = [(*r, dt.datetime(2016, 1, 1)) for r in rows] + [("A", day(2015, 3, 2), 5.0, dt.datetime(2016, 2, 1))]
+    bars = spark.createDataFrame(rows, "ticker string, Date date, Close double, loaded_at timestamp_ntz")
+    assert sorted(tuple(r)[1:] for r in stock.monthly_returns(bars).collect()) == [
+        (day(2012, 3, 1), 10.0, 15.0, 0.5), (day(2015, 3, 1), 5.0, 5.0, 0.0), (day(2015, 4, 1), None, None, None)
+    ]
