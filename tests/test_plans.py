@@ -23,9 +23,11 @@ def test_contact_dedupe_is_a_pruned_hash_aggregate(spark, small):
 
 def test_per_ticker_answers_reduce_before_each_exchange(spark, small):
     plan = _plan(stock.exam_report(stock.raw_bars(spark, small)))
-    assert plan.count("WindowGroupLimit") >= 4  # partial and final, in both branches
+    assert plan.count("FileScan") == 1  # all answers from one pass
+    assert plan.count("WindowGroupLimit") == 2  # partial and final
     assert "partial_count" in plan and "partial_max" in plan
-    assert "SortAggregate" not in plan
+    # The aggregate takes rows in the order the window left them: only its small result is sorted.
+    assert plan.count("Sort [") == 3
 
 
 def test_membership_never_forces_a_broadcast(spark, small):
