@@ -9,6 +9,7 @@ from tessera.operators import features, supervised
 from tessera.operators.cleaning import clean_records
 from tessera.operators.versions import distinct_copies
 from tessera.plans.bank import category_index_sql
+from tessera.sources.schemas import FLOWER_SAMPLES
 from tessera.sources.tables import read_table
 
 MEASUREMENTS = ["sepalLength", "sepalWidth", "petalLength", "petalWidth"]
@@ -18,7 +19,7 @@ OTHER_SPECIES = 3.0
 
 
 def raw_samples(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "flower_samples")
+    return read_table(spark, root, "flower_samples", FLOWER_SAMPLES)
 
 
 def clean(df: DataFrame) -> DataFrame:

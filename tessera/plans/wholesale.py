@@ -1,11 +1,13 @@
-"""Wholesale customer jobs: spend summary and k-means segmentation on six spend columns."""
+"""Wholesale customer jobs on six spend columns: a summary, k-means segments, and a model of the
+sales channel."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import clustering, explore, features
+from tessera.operators import clustering, explore, features, supervised
+from tessera.operators.persistence import persisted
 from tessera.operators.versions import distinct_copies
 from tessera.sources.tables import read_table
 
@@ -74,3 +76,40 @@ def wholesale_cluster_profile(spark: SparkSession, root: str) -> DataFrame:
     model = segment_model(pts)
     scored = clustering.assign_clusters(model, pts)
     return scored.groupBy("Channel", "Region", "cluster").agg(F.count(F.lit(1)).alias("n"))
+
+
+def channel_accuracy(pts: DataFrame) -> DataFrame:
+    """Learn the channel from the spend of about 70% of customers and test it on the others.
+
+    One row: the size of both parts, the share of test customers whose channel is predicted right, and
+    the share of the test part's most frequent channel, both null without test customers. A channel
+    that occurs only in the test part counts as predicted wrong.
+    """
+    channel = F.col("Channel").cast("string")
+    part = features.keyed_part("customer_id", (0.7, 0.3), ("train", "test"), salt="42")
+    tagged = pts.select("features", channel.alias("channel"), part.alias("part"))
+    test = tagged.where("part = 'test'")
+    with persisted(tagged.where("part = 'train'")) as train:
+        n_train = train.count()
+        labels = features.index_labels("channel").fit(train) if n_train else None
+        if labels and len(labels.labels) > 1:
+            forest = supervised.random_forest(50, features="features").fit(labels.transform(train))
+            decode = features.decode_labels(labels.labels, out="predicted")
+            scored = decode.transform(supervised.predict(forest, test))
+        else:  # nothing to tell apart
+            scored = test.withColumn("predicted", F.lit(labels.labels[0] if labels else None).cast("string"))
+    by_channel = scored.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted").eqNullSafe(F.col("channel"))).alias("hits")
+    )
+    n_test = F.coalesce(F.sum("n"), F.lit(0))
+    return by_channel.agg(
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        n_test.alias("n_test"),
+        (F.sum("hits") / F.sum("n")).alias("accuracy"),
+        (F.max("n") / F.sum("n")).alias("majority_share"),
+    )
+
+
+def wholesale_channel_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the channel model, beside the majority share."""
+    return channel_accuracy(points(spark, root))

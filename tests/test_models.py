@@ -102,12 +102,18 @@ def _assert_tuning(rows, metric):
     return best
 
 
-def test_tuning_holdout_and_tuned_predictions(spark, medium):
+def test_tuning_holdout_and_tuned_predictions(spark, medium, tmp_path):
     best = _assert_tuning(bank_models.bank_tuning_holdout_scores(spark, medium).collect(), "rmse")
     pts = bank_models.regression_points(spark, medium)
     train = pts.filter(F.col("part") == "train")
     mean = train.agg(F.avg("label")).first()[0]
-    pred = bank_models.bank_tuned_linear_regression(spark, medium)
+    export = str(tmp_path / "export")
+    bank.raw_contacts(spark, medium).write.csv(
+        export, sep=";", header=True, quote='"', escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+    pred = bank_models.tuned_regression_of_export(spark, export, str(tmp_path / "out"))
+    _assert_tuning(spark.read.parquet(str(tmp_path / "out" / "scores")).collect(), "rmse")
     err = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
     base = pred.agg(F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2))).first()[0]
     assert err <= 0.95 * base
