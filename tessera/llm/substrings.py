@@ -182,6 +182,7 @@ def repeated_spans(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30)
             groups = np.flatnonzero(new)
             many = np.diff(np.append(groups, len(at))) > 1
             single, told = groups[~many], groups[many]
+            single = single[np.argsort(at[single])]  # neighbours share most of their row, which compresses
             # Windows found twice here are settled: neighbours join to spans, dealt out by place.
             known = np.sort(at[np.repeat(many, np.diff(np.append(groups, len(at))))])
             cut = np.ones(len(known), bool)
