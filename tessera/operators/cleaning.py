@@ -30,11 +30,6 @@ def cast_column(df: DataFrame, col: str, to: str, out: str | None = None) -> Dat
     return df.withColumn(out or col, F.col(col).try_cast(to))
 
 
-def filled(cols: Sequence[str], value: float = 0.0) -> list[Column]:
-    """Null becomes ``value``; NaN and other values are kept (unlike ``fillna``)."""
-    return [F.coalesce(F.col(c), F.lit(value)).alias(c) for c in cols]
-
-
 def fill_nulls(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
     """Replace null measurements by ``value`` and keep the row; NaN is left as it is."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
@@ -51,6 +46,17 @@ def category_code(col: str, mapping: Mapping[str, float], default: float) -> Col
     return F.coalesce(expr, F.lit(float(default))) if expr is not None else F.lit(float(default))
 
 
+def encode_category(
+    df: DataFrame,
+    col: str,
+    mapping: Mapping[str, float],
+    default: float = 3.0,
+    out: str | None = None,
+) -> DataFrame:
+    """Replace text categories by numeric codes (exact match); anything else gets ``default``."""
+    return df.withColumn(out or col, category_code(col, mapping, default))
+
+
 def clean_records(
     df: DataFrame,
     keep: Sequence[str],
@@ -62,22 +68,8 @@ def clean_records(
 ) -> DataFrame:
     """Map each nullable record to an all-double, non-null record: ``numeric`` nulls to 0 and
     the ``label`` text to its code in ``out``."""
-    return df.select(
-        *keep,
-        *filled(numeric, 0.0),
-        category_code(label, mapping, default).alias(out),
-    )
-
-
-def encode_category(
-    df: DataFrame,
-    col: str,
-    mapping: Mapping[str, float],
-    default: float = 3.0,
-    out: str | None = None,
-) -> DataFrame:
-    """Replace text categories by numeric codes (exact match); anything else gets ``default``."""
-    return df.withColumn(out or col, category_code(col, mapping, default))
+    coded = encode_category(fill_nulls(df, numeric), label, mapping, default, out)
+    return coded.select(*keep, *numeric, out)
 
 
 def binary_code(col: str, zero: int = 1, one: int = 2) -> Column:

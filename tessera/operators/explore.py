@@ -141,8 +141,7 @@ def yearly_max(
     df: DataFrame, date: str, col: str, keys: Sequence[str] = (), name: str | None = None
 ) -> DataFrame:
     """Greatest non-null ``col`` per calendar year of ``date`` (and per ``keys``)."""
-    year = F.year(_q(date)).cast("int").alias("year")
-    return df.groupBy(*keys, year).agg(F.max(_q(col)).alias(name or f"max_{col.lower()}"))
+    return group_max(df.withColumn("year", F.year(_q(date)).cast("int")), [*keys, "year"], col, name)
 
 
 def monthly_avg(
@@ -163,7 +162,7 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     """The first ``n`` rows; with ``order_by`` this is a top-k (each task keeps only its best
     ``n`` rows before anything moves), and it is deterministic when the order is total."""
     if order_by:
-        df = df.orderBy(*[_q(k).asc_nulls_first() for k in order_by])
+        df = sort_rows(df, order_by)
     return df.limit(n)
 
 

@@ -117,12 +117,12 @@ def keyed_part(
 def train_test_split(
     df: DataFrame,
     weights: Sequence[float] = (0.7, 0.3),
-    seed: int = 42,
+    seed: int | str = 42,
     key: str | None = None,
 ) -> list[DataFrame]:
     """Disjoint parts covering ``df``.
 
-    With ``key`` the split hashes the key, so it is the same whatever the partitioning and
+    With ``key`` the split hashes the key with ``seed``, so it is the same whatever the partitioning and
     copies of a key share a part; without it, ``randomSplit`` with ``seed`` (which can change
     with the partitioning).
     """

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import recode_outcome
 from tessera.operators import explore, features
-from tessera.operators.cleaning import binarize_label, quarantine_split, rename_column
+from tessera.operators.cleaning import binarize_label, quarantine_split, recode_values, rename_column
 from tessera.operators.versions import distinct_copies
 from tessera.session import work_dir
 from tessera.sources.tables import read_table, write_table
@@ -61,7 +60,7 @@ _RECODE_SQL = """CASE WHEN y = 'yes' THEN 1 WHEN y = 'no' THEN 2
 def bank_outcome_recode(spark: SparkSession, root: str) -> DataFrame:
     """Outcome text recoded: yes to 1, no to 2, an integer literal to its value, else null."""
     df = contacts(spark, root, "contact_id", "y")
-    return df.withColumn("y_code", recode_outcome("y", OUTCOME_CODES))
+    return recode_values(df, "y", OUTCOME_CODES, out="y_code")
 
 
 BANK_OUTCOME_RECODE_SQL = f"""
@@ -72,9 +71,7 @@ SELECT contact_id, y, {_RECODE_SQL} AS y_code FROM c
 
 def bank_svm_labels(spark: SparkSession, root: str) -> DataFrame:
     """The recoded outcome renamed to ``label`` with codes 1 and 2 mapped to 0 and 1."""
-    df = contacts(spark, root, "contact_id", "y").select(
-        "contact_id", recode_outcome("y", OUTCOME_CODES).alias("y")
-    )
+    df = recode_values(contacts(spark, root, "contact_id", "y"), "y", OUTCOME_CODES)
     return binarize_label(rename_column(df, "y", "label"), "label", 1, 2)
 
 

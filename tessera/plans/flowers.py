@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import features, supervised
-from tessera.operators.cleaning import clean_records
+from tessera.operators.cleaning import cast_column, clean_records
 from tessera.operators.versions import distinct_copies
 from tessera.plans.bank import category_index_sql
 from tessera.sources.schemas import FLOWER_SAMPLES
@@ -106,7 +106,7 @@ def forest_points(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned samples (repeats kept, NaN rows left out) with the four measurements as the
     feature vector and the species code as the label; never the label among the features."""
     df = without_nan(clean(raw_samples(spark, root)))
-    df = df.withColumn("label_text", F.col("species_code").cast("string"))
+    df = cast_column(df, "species_code", "string", out="label_text")
     df = features.assemble_features(df, MEASUREMENTS, label="species_code")
     return df.withColumn(
         "part", features.keyed_part("sample_id", (0.7, 0.3), ("train", "test"), salt="42")

@@ -67,8 +67,7 @@ def test_cluster_operators(spark):
     model = clustering.kmeans(pts, 2, seed=1)
     cost = clustering.cluster_cost(model, pts).first()
     assert cost.n == 4 and cost.cost == pytest.approx(4.0)
-    centres = sorted(tuple(r)[1:] for r in clustering.cluster_centers(model, ["a", "b"]).collect())
-    assert centres == [(0.0, 1.0), (10.0, 11.0)]
+    assert sorted(clustering.centres_of(model)) == [[0.0, 1.0], [10.0, 11.0]]
     prof = clustering.cluster_profile(clustering.assign_clusters(model, pts), ["g"]).collect()
     assert prof[0].g is None and sum(r.n for r in prof) == 4
     # Fewer distinct points than k: the model still fits and covers every point.
