@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 _SLICE_BITS = 22  # cells merged as one array
 _STREAM_WORDS = 1 << 20  # words hashed at a time; a longer document is taken alone
-_VOCABULARY = 1 << 20  # hashed words remembered by a task
+_VOCABULARY = 1 << 18  # hashed words remembered by a task
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
