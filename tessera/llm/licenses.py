@@ -1,16 +1,18 @@
 """Find license notices in documents by how well known notices help to compress them.
 
-Lines that speak of licenses are candidates. Each is compressed on its own and with every template
-as zstandard dictionary; the template that saves most is the likeliest. It is confirmed only if the
-wording differs in few words, and the differences are reported.
+Lines that speak of licenses are candidates. A template is placed where its wording differs in the
+fewest words, and counts only if these are few. The words there are compressed on their own and with
+the template as zstandard dictionary; the template that saves most, less the length of the words that
+differ, is the likeliest.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -32,38 +34,90 @@ _LINE = re.compile(r"[^\r\n]+")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
+def _lower_words(text: str) -> list[str]:
+    return [w.lower() for w in _WORD.findall(text)]
+
+
+def _places(wanted: np.ndarray, words: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Where in ``words`` a template lies with at most ``most`` missing and added words.
+
+    Places (start, end) don't overlap; those with fewer differences go first.
+    """
+    n, step = len(words), 1 << 32
+    added = np.arange(n + 1) * step
+    # For every end: the fewest differences times ``step``, plus the words from the start to the last one.
+    best = np.arange(n, -1, -1)
+    for w in wanted:
+        row = best + step
+        np.minimum(row[1:], best[:-1], out=row[1:], where=words == w)
+        best = np.minimum.accumulate(row - added) + added
+    ends = np.flatnonzero(best < (most + 1) * step)
+    free, places = np.ones(n, bool), []
+    for cost, end in sorted(zip(best[ends].tolist(), ends.tolist())):
+        start = n - cost % step
+        if start < end and free[start:end].all():
+            free[start:end] = False
+            places.append((start, end))
+    return places
+
+
+def _differences(wanted: list[str], words: list[str]) -> list[str]:
+    """The fewest missing (-) and added (+) words that turn one list into the other."""
+    ids = {w: i for i, w in enumerate({*wanted, *words})}
+    there, at = np.array([ids[w] for w in words]), np.arange(len(words) + 1)
+    best, missing = at, []
+    for w in wanted:
+        row = best + 1
+        np.minimum(row[1:], best[:-1], out=row[1:], where=there == ids[w])
+        row = np.minimum.accumulate(row - at) + at
+        missing.append(np.packbits(row == best + 1))
+        best = row
+    i, j, changed = len(wanted), len(words), []
+    while i or j:
+        if i and j and wanted[i - 1] == words[j - 1]:
+            i, j = i - 1, j - 1
+        elif i and missing[i - 1][j >> 3] >> (7 - (j & 7)) & 1:
+            i -= 1
+            changed.append(f"-{wanted[i]}")
+        else:
+            j -= 1
+            changed.append(f"+{words[j]}")
+    return changed[::-1]
+
+
 class _Templates:
     """Compressors primed with each template, and the templates' words."""
 
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: dict[str, str], tolerance: float):
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = {}
-        self.words = {}
+        self.templates = []
+        self.ids: dict[str, int] = {}
         for name, text in sorted(notices.items()):
-            raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.primed[name] = zstandard.ZstdCompressor(level=3, dict_data=raw)
-            self.words[name] = _WORD.findall(text.lower())
-
-    def ranked(self, block: str) -> list[tuple[int, str]]:
-        """Templates by the bytes they save on a block, most first; equal ones by name."""
-        data = block.encode()
-        alone = len(self.plain.compress(data))
-        saved = [(alone - len(c.compress(data)), name) for name, c in self.primed.items()]
-        return sorted((s for s in saved if s[0] > 0), key=lambda s: (-s[0], s[1]))
-
-    def differences(self, block: str, name: str) -> tuple[int, int, list[str]]:
-        """Where in the block the template's wording lies, and the words that differ there."""
-        found = list(_WORD.finditer(block))
-        words, wanted = [m[0].lower() for m in found], self.words[name]
-        same = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
-        if not same:
-            return 0, 0, wanted
-        first, last = same[0].b, same[-1].b + same[-1].size
-        changed: list[str] = []
-        for kind, i, j, k, m in SequenceMatcher(None, wanted, words[first:last], autojunk=False).get_opcodes():
-            if kind != "equal":
-                changed += [f"-{w}" for w in wanted[i:j]] + [f"+{w}" for w in words[first + k : first + m]]
-        return found[first].start(), found[last - 1].end(), changed
+            words = _lower_words(text)
+            raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            ids = np.array([self.ids.setdefault(w, len(self.ids)) for w in words], np.int64)
+            self.templates.append((name, words, ids, int(tolerance * len(words)), zstandard.ZstdCompressor(level=3, dict_data=raw)))
+        self.counts = np.array([np.bincount(t[2], minlength=len(self.ids)) for t in self.templates])
+        self.counts = self.counts.reshape(len(self.templates), len(self.ids))
+        self.least = np.array([len(t[1]) - t[3] for t in self.templates])
+
+    def notices(self, block: str) -> list[tuple[int, str, int, int, int, list[str]]]:
+        """Places of all templates in a block, the likeliest first: (rank, name, start, length, saved bytes, differences)."""
+        starts, ids = array("q"), array("q")
+        for m in _WORD.finditer(block):
+            starts.append(m.start())
+            ids.append(self.ids.get(m[0].lower(), -1))
+        found, words = [], np.array(ids, np.int64)
+        shared = np.minimum(self.counts, np.bincount(words[words >= 0], minlength=len(self.ids))).sum(1)
+        for k in np.flatnonzero(shared >= self.least):
+            name, wanted, wanted_ids, most, primed = self.templates[k]
+            for first, end in _places(wanted_ids, words, most):
+                start, stop = starts[first], _WORD.match(block, starts[end - 1]).end()
+                own = _lower_words(block[start:stop])
+                data, changed = " ".join(own).encode(), _differences(wanted, own)
+                saved = len(self.plain.compress(data)) - len(primed.compress(data))
+                found.append((sum(map(len, changed)) - saved, name, start, stop - start, saved, changed))
+        return sorted(found)
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, tolerance: float = 0.2) -> DataFrame:
@@ -78,23 +132,16 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, tole
     notices = NOTICES if notices is None else notices
     cue = re.compile(CUES)
 
-    def confirmed(templates: _Templates, block: str) -> tuple | None:
-        for saved, name in templates.ranked(block):
-            start, end, changed = templates.differences(block, name)
-            if len(changed) <= tolerance * len(templates.words[name]):
-                return name, start, end - start, saved, changed
-        return None
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = _Templates(notices)
+        templates = _Templates(notices, tolerance)
         for b in batches:
             owner, rows = [], []
             for i, text in enumerate(b.column(1).to_pylist()):
                 for line in _LINE.finditer(text):
                     at = line.start()
                     # A line may hold several notices; each search starts after the last one.
-                    while cue.search(text, at, line.end()) and (hit := confirmed(templates, text[at : line.end()])):
-                        name, start, size, saved, changed = hit
+                    while cue.search(text, at, line.end()) and (hits := templates.notices(text[at : line.end()])):
+                        _, name, start, size, saved, changed = hits[0]
                         owner.append(i)
                         rows.append((name, at + start, size, saved, changed))
                         at += start + size

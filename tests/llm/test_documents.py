@@ -238,6 +238,19 @@ def test_license_notices(spark):
     assert {f[0] for f in found} == {0, 1}
 
 
+def _notices(spark, *texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(licenses.license_notices(table).collect(), key=lambda r: (r.doc_id, r.start))
+    return [(r.doc_id, r.license, texts[r.doc_id][r.start : r.start + r.length], r.differences) for r in rows]
+
+
+def test_license_notice_in_a_long_line(spark):
+    # Made-up paragraph; its first word is also the template's.
+    text = "This page tells how to build it, and the program is licensed under the GNU General Public License, version 3, as ever."
+    notice = "is licensed under the GNU General Public License, version 3"
+    assert _notices(spark, text) == [(0, "GPL-3.0", notice, ["-this", "-work"])]
+
+
 def test_models_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
