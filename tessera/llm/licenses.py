@@ -101,23 +101,38 @@ class _Templates:
         self.counts = self.counts.reshape(len(self.templates), len(self.ids))
         self.least = np.array([len(t[1]) - t[3] for t in self.templates])
 
-    def notices(self, block: str) -> list[tuple[int, str, int, int, int, list[str]]]:
-        """Places of all templates in a block, the likeliest first: (rank, name, start, length, saved bytes, differences)."""
+    def notices(self, block: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
+        """All notices of a block as (name, start, length, saved bytes, differences), in no order.
+
+        Of places that overlap the likeliest counts; what lies around it is searched again.
+        """
         starts, ids = array("q"), array("q")
         for m in _WORD.finditer(block):
             starts.append(m.start())
             ids.append(self.ids.get(m[0].lower(), -1))
-        found, words = [], np.array(ids, np.int64)
-        shared = np.minimum(self.counts, np.bincount(words[words >= 0], minlength=len(self.ids))).sum(1)
-        for k in np.flatnonzero(shared >= self.least):
-            name, wanted, wanted_ids, most, primed = self.templates[k]
-            for first, end in _places(wanted_ids, words, most):
-                start, stop = starts[first], _WORD.match(block, starts[end - 1]).end()
-                own = _lower_words(block[start:stop])
-                data, changed = " ".join(own).encode(), _differences(wanted, own)
-                saved = len(self.plain.compress(data)) - len(primed.compress(data))
-                found.append((sum(map(len, changed)) - saved, name, start, stop - start, saved, changed))
-        return sorted(found)
+        words, parts = np.array(ids, np.int64), [(0, len(ids))]
+        while parts:
+            low, high = parts.pop()
+            part, found = words[low:high], []
+            shared = np.minimum(self.counts, np.bincount(part[part >= 0], minlength=len(self.ids))).sum(1)
+            for k in np.flatnonzero(shared >= self.least):
+                name, wanted, wanted_ids, most, primed = self.templates[k]
+                for first, end in _places(wanted_ids, part, most):
+                    start, stop = starts[low + first], _WORD.match(block, starts[low + end - 1]).end()
+                    own = _lower_words(block[start:stop])
+                    data, changed = " ".join(own).encode(), _differences(wanted, own)
+                    saved = len(self.plain.compress(data)) - len(primed.compress(data))
+                    rank = sum(map(len, changed)) - saved
+                    found.append((rank, low + first, low + end, (name, start, stop - start, saved, changed)))
+            free, taken = np.ones(high - low, bool), []
+            for _, first, end, notice in sorted(found):
+                if free[first - low : end - low].all():
+                    free[first - low : end - low] = False
+                    taken.append((first, end))
+                    yield notice
+            if len(taken) < len(found):
+                edges = [low, *(x for place in sorted(taken) for x in place), high]
+                parts += [(a, b) for a, b in zip(edges[::2], edges[1::2]) if a < b]
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, tolerance: float = 0.2) -> DataFrame:
@@ -138,13 +153,10 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, tole
             owner, rows = [], []
             for i, text in enumerate(b.column(1).to_pylist()):
                 for line in _LINE.finditer(text):
-                    at = line.start()
-                    # A line may hold several notices; each search starts after the last one.
-                    while cue.search(text, at, line.end()) and (hits := templates.notices(text[at : line.end()])):
-                        _, name, start, size, saved, changed = hits[0]
-                        owner.append(i)
-                        rows.append((name, at + start, size, saved, changed))
-                        at += start + size
+                    if cue.search(line[0]):
+                        for name, start, size, saved, changed in templates.notices(line[0]):
+                            owner.append(i)
+                            rows.append((name, line.start() + start, size, saved, changed))
             if rows:
                 kinds = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string())]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]

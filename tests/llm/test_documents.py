@@ -234,7 +234,9 @@ def test_license_notices(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = [(r.doc_id, r.license, texts[r.doc_id][r.start : r.start + r.length]) for r in licenses.license_notices(table).collect()]
     assert (0, "MIT", "Released under the MIT License") in found
+    assert (1, "Apache-2.0", "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0") in found
     assert (1, "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0") in found
+    assert len(found) == 3
     assert {f[0] for f in found} == {0, 1}
 
 
@@ -251,6 +253,13 @@ def test_license_notice_in_a_long_line(spark):
     assert _notices(spark, text) == [(0, "GPL-3.0", notice, ["-this", "-work"])]
 
 
+def test_all_license_notices_of_a_line(spark):
+    # Made-up line under three licenses, one of them named twice.
+    parts = [("MIT", "Released under the MIT License"), ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+             ("MIT", "Released under the MIT License"), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0")]
+    assert _notices(spark, ". ".join(p[1] for p in parts)) == [(0, *p, []) for p in parts]
+
+
 def test_models_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
