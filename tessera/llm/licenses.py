@@ -1,7 +1,7 @@
 """Find license notices in documents by how well known notices help to compress them.
 
-Lines that speak of licenses are candidates. A template is placed where its wording differs in the
-fewest words, and counts only if these are few. The words there are compressed on their own and with
+Texts that speak of licenses are searched word by word, so line breaks and comment signs don't matter.
+A template is placed where its wording differs in the fewest words, and counts only if these are few. The words there are compressed on their own and with
 the template as zstandard dictionary; the template that saves most, less the length of the words that
 differ, is the likeliest.
 """
@@ -29,8 +29,7 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-CUES = r"(?i)licen[cs]e|copyright|all rights reserved|public domain"
-_LINE = re.compile(r"[^\r\n]+")
+CUES = r"(?i)licen[cs]e|copyright|all\W+rights\W+reserved|public\W+domain"
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -101,13 +100,13 @@ class _Templates:
         self.counts = self.counts.reshape(len(self.templates), len(self.ids))
         self.least = np.array([len(t[1]) - t[3] for t in self.templates])
 
-    def notices(self, block: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
-        """All notices of a block as (name, start, length, saved bytes, differences), in no order.
+    def notices(self, text: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
+        """All notices of a text as (name, start, length, saved bytes, differences), in no order.
 
         Of places that overlap the likeliest counts; what lies around it is searched again.
         """
         starts, ids = array("q"), array("q")
-        for m in _WORD.finditer(block):
+        for m in _WORD.finditer(text):
             starts.append(m.start())
             ids.append(self.ids.get(m[0].lower(), -1))
         words, parts = np.array(ids, np.int64), [(0, len(ids))]
@@ -118,8 +117,8 @@ class _Templates:
             for k in np.flatnonzero(shared >= self.least):
                 name, wanted, wanted_ids, most, primed = self.templates[k]
                 for first, end in _places(wanted_ids, part, most):
-                    start, stop = starts[low + first], _WORD.match(block, starts[low + end - 1]).end()
-                    own = _lower_words(block[start:stop])
+                    start, stop = starts[low + first], _WORD.match(text, starts[low + end - 1]).end()
+                    own = _lower_words(text[start:stop])
                     data, changed = " ".join(own).encode(), _differences(wanted, own)
                     saved = len(self.plain.compress(data)) - len(primed.compress(data))
                     rank = sum(map(len, changed)) - saved
@@ -145,18 +144,15 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, tole
     and empty texts give no rows.
     """
     notices = NOTICES if notices is None else notices
-    cue = re.compile(CUES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _Templates(notices, tolerance)
         for b in batches:
             owner, rows = [], []
             for i, text in enumerate(b.column(1).to_pylist()):
-                for line in _LINE.finditer(text):
-                    if cue.search(line[0]):
-                        for name, start, size, saved, changed in templates.notices(line[0]):
-                            owner.append(i)
-                            rows.append((name, line.start() + start, size, saved, changed))
+                for notice in templates.notices(text):
+                    owner.append(i)
+                    rows.append(notice)
             if rows:
                 kinds = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string())]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]

@@ -260,6 +260,14 @@ def test_all_license_notices_of_a_line(spark):
     assert _notices(spark, ". ".join(p[1] for p in parts)) == [(0, *p, []) for p in parts]
 
 
+def test_license_notices_over_several_lines(spark):
+    # Made-up file headers with the usual line breaks.
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0"
+    bsd = "Use of this source code is governed by a BSD-style\r\n// license that can be found in the LICENSE file"
+    found = _notices(spark, f"/* {mpl}. If a copy\n * was not given */", f"// Some authors.\r\n// {bsd}.\r\n\r\npackage x")
+    assert found == [(0, "MPL-2.0", mpl, []), (1, "BSD-3-Clause", bsd, [])]
+
+
 def test_models_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
