@@ -2,7 +2,7 @@
 
 Texts that speak of licenses are searched word by word, so line breaks and comment signs don't matter.
 A template is placed where its wording differs in the fewest words, and counts only if these are few. The words there are compressed on their own and with
-the template as zstandard dictionary; the template that saves most, less the length of the words that
+the template as zstandard dictionary; the template that saves most, less a charge for the words that
 differ, is the likeliest.
 """
 
@@ -18,18 +18,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Widely used license notices, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
-CUES = r"(?i)licen[cs]e|copyright|all\W+rights\W+reserved|public\W+domain"
+from tessera.llm.license_texts import common_notices
+
+_DIFFERENCE = 8  # bytes that a differing word counts besides its length: compressed sizes vary by a few
+CUES = r"(?i)licen[cs]e|copyright|warrant|creative\W+commons|all\W+rights\W+reserved|public\W+domain"
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -85,17 +77,17 @@ def _differences(wanted: list[str], words: list[str]) -> list[str]:
 
 
 class _Templates:
-    """Compressors primed with each template, and the templates' words."""
+    """Dictionaries made of each template, and the templates' words."""
 
-    def __init__(self, notices: dict[str, str], tolerance: float):
+    def __init__(self, notices: dict[str, list[str]], tolerance: float):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.templates = []
         self.ids: dict[str, int] = {}
-        for name, text in sorted(notices.items()):
+        for name, text in sorted((name, text) for name, texts in notices.items() for text in texts):
             words = _lower_words(text)
             raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             ids = np.array([self.ids.setdefault(w, len(self.ids)) for w in words], np.int64)
-            self.templates.append((name, words, ids, int(tolerance * len(words)), zstandard.ZstdCompressor(level=3, dict_data=raw)))
+            self.templates.append((name, words, ids, int(tolerance * len(words)), raw))
         self.counts = np.array([np.bincount(t[2], minlength=len(self.ids)) for t in self.templates])
         self.counts = self.counts.reshape(len(self.templates), len(self.ids))
         self.least = np.array([len(t[1]) - t[3] for t in self.templates])
@@ -115,13 +107,14 @@ class _Templates:
             part, found = words[low:high], []
             shared = np.minimum(self.counts, np.bincount(part[part >= 0], minlength=len(self.ids))).sum(1)
             for k in np.flatnonzero(shared >= self.least):
-                name, wanted, wanted_ids, most, primed = self.templates[k]
+                name, wanted, wanted_ids, most, raw = self.templates[k]
                 for first, end in _places(wanted_ids, part, most):
                     start, stop = starts[low + first], _WORD.match(text, starts[low + end - 1]).end()
                     own = _lower_words(text[start:stop])
                     data, changed = " ".join(own).encode(), _differences(wanted, own)
+                    primed = zstandard.ZstdCompressor(level=3, dict_data=raw)  # too large to keep one for each template
                     saved = len(self.plain.compress(data)) - len(primed.compress(data))
-                    rank = sum(map(len, changed)) - saved
+                    rank = sum(len(w) + _DIFFERENCE for w in changed) - saved
                     found.append((rank, low + first, low + end, (name, start, stop - start, saved, changed)))
             free, taken = np.ones(high - low, bool), []
             for _, first, end, notice in sorted(found):
@@ -134,16 +127,17 @@ class _Templates:
                 parts += [(a, b) for a, b in zip(edges[::2], edges[1::2]) if a < b]
 
 
-def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, tolerance: float = 0.2) -> DataFrame:
+def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, tolerance: float = 0.2) -> DataFrame:
     """The license notices in every document's whole text.
 
-    ``docs`` needs doc_id and text; other columns are ignored. ``notices`` maps names to template
-    texts. Returns a row per notice: doc_id, license, start and length (in characters, from 0),
+    ``docs`` needs doc_id and text; other columns are ignored. ``notices`` maps names to
+    template texts, by default those of common licenses. Only documents that match ``CUES`` are searched.
+    Returns a row per notice: doc_id, license, start and length (in characters, from 0),
     saved_bytes, and differences, the missing (-) and added (+) words. A notice is confirmed if
     these are at most ``tolerance`` times the template's words. Documents without a notice, null
     and empty texts give no rows.
     """
-    notices = NOTICES if notices is None else notices
+    notices = common_notices() if notices is None else notices
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _Templates(notices, tolerance)

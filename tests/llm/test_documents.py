@@ -18,6 +18,7 @@ from tessera.llm import (
     chat, decontamination, host_rules, licenses, packing, quality_model, queries, simhash,
     substrings, token_counts, toxicity,
 )
+from tessera.llm.license_texts import common_notices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, score double, items string"
 
@@ -240,9 +241,9 @@ def test_license_notices(spark):
     assert {f[0] for f in found} == {0, 1}
 
 
-def _notices(spark, *texts):
+def _notices(spark, *texts, notices=None):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = sorted(licenses.license_notices(table).collect(), key=lambda r: (r.doc_id, r.start))
+    rows = sorted(licenses.license_notices(table, notices).collect(), key=lambda r: (r.doc_id, r.start))
     return [(r.doc_id, r.license, texts[r.doc_id][r.start : r.start + r.length], r.differences) for r in rows]
 
 
@@ -250,7 +251,8 @@ def test_license_notice_in_a_long_line(spark):
     # Made-up paragraph; its first word is also the template's.
     text = "This page tells how to build it, and the program is licensed under the GNU General Public License, version 3, as ever."
     notice = "is licensed under the GNU General Public License, version 3"
-    assert _notices(spark, text) == [(0, "GPL-3.0", notice, ["-this", "-work"])]
+    template = "This work is licensed under the GNU General Public License, version 3."
+    assert _notices(spark, text, notices={"GPL-3.0": [template]}) == [(0, "GPL-3.0", notice, ["-this", "-work"])]
 
 
 def test_all_license_notices_of_a_line(spark):
@@ -268,6 +270,32 @@ def test_license_notices_over_several_lines(spark):
     assert found == [(0, "MPL-2.0", mpl, []), (1, "BSD-3-Clause", bsd, [])]
 
 
+def test_standard_license_texts(spark):
+    # Made-up holders in the usual texts.
+    texts = {
+        "MIT": """Copyright (c) 2001 A. Sample. Permission is hereby granted, free of charge, to any person obtaining a copy of this
+            software and associated documentation files (the "Software"), to deal in the Software without restriction, including
+            without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+            Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+            The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+            Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+            TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL A. SAMPLE
+            BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+            OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+        "LGPL-2.1-or-later": """# This library is free software; you can redistribute it and/or
+            # modify it under the terms of the GNU Lesser General Public
+            # License as published by the Free Software Foundation; either
+            # version 2.1 of the License, or (at your option) any later version.""",
+        "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007\n\nCopyright (C) 2007",
+        "CC0-1.0": "To the extent possible under law, A. Sample has waived all copyright and related or neighboring rights to this work.",
+    }
+    assert [n[:2] for n in _notices(spark, *texts.values())] == list(enumerate(texts))
+    # No wording is taken for that of a similar license.
+    wordings = [(name, text) for name, texts in common_notices().items() for text in texts]
+    found = _notices(spark, *(text.replace(" ", "\n// ") for _, text in wordings))
+    assert [(i, name, differences) for i, name, _, differences in found] == [(i, name, []) for i, (name, _) in enumerate(wordings)]
+
+
 def test_models_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
