@@ -85,16 +85,19 @@ class _Supply:
             return [gap]
         if self.pair_sums[gap] and (two := self._pair(gap)):
             return two
-        firsts = np.arange(gap - 1, 0, -1)
-        firsts = firsts[(self.left[firsts] > 0) & self.pair_sums[gap - firsts]]
-        for a in firsts[:8].tolist():  # the index may name sums whose lengths are used up
-            self.left[a] -= 1
-            two = self._pair(gap - a)
-            self.left[a] += 1
-            if two:
-                return [a, *two]
-        if len(firsts):
-            self.pair_sums = self._pair_sums()
+        for most in (8, gap):  # the index may name sums whose lengths are used up; then all are tried with a new one
+            firsts = np.arange(gap - 1, 0, -1)
+            firsts = firsts[(self.left[firsts] > 0) & self.pair_sums[gap - firsts]]
+            for a in firsts[:most].tolist():
+                self.left[a] -= 1
+                two = self._pair(gap - a)
+                self.left[a] += 1
+                if two:
+                    return [a, *two]
+            if not len(firsts):
+                break
+            if most < gap:
+                self.pair_sums = self._pair_sums()
         return []
 
 

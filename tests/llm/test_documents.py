@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -195,6 +196,18 @@ def test_packing_reads_back(docs, rows, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_gaps_are_filled_whenever_lengths_allow():
+    r = random.Random(5)
+    for _ in range(300):
+        supply = packing._Supply(dict.fromkeys(range(1, 301), 1), 300)
+        left, gap = sorted(r.sample(range(80, 290), 30)), r.randint(280, 300)
+        supply.left[:] = np.isin(np.arange(301), left)
+        possible = any(sum(c) == gap for k in (1, 2, 3) for c in combinations(left, k))
+        found = supply.filling(gap)
+        assert bool(found) == possible and len(set(found)) == len(found) and set(found) <= set(left)
+        assert sum(found) == gap * possible
+
+
 def test_token_ids_and_counts_match_the_tokenizers(docs, rows):
     from tessera.llm.tokens import token_ids
 
