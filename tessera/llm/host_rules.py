@@ -31,9 +31,9 @@ def _repeated_words(words: str) -> str:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words).
+    """Rows (doc_id, source, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words).
 
-    Words are parted by ASCII white space. Null texts count as empty.
+    Lines of white space alone don't count. Words are parted by ASCII white space. Null texts count as empty.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "source", text.alias("text"), F.array_remove(F.split(text, _SPACE), "").alias("words"))
@@ -48,6 +48,7 @@ def measures(docs: DataFrame) -> DataFrame:
         count(F.size("words"), "n_words"),
         count(F.length(F.array_join("words", "")), "word_chars"),
         count(F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")), "n_symbols"),
+        count(F.size("lines"), "n_lines"),
         count(F.size("lines") - F.size(F.array_distinct("lines")), "n_dup_lines"),
         count(F.expr(_repeated_words("words")), "n_repeat_words"),
     )
@@ -82,20 +83,24 @@ def host_rates(measured: DataFrame) -> DataFrame:
 
 def judge_documents(
     docs: DataFrame, min_words: int = 10, max_repeated: int = 20, max_symbols: int = 10,
-    max_host_rate: float = 0.5,
+    max_host_rate: float = 0.5, max_dup_lines: int = 30,
 ) -> DataFrame:
     """Measure every document and judge it by its own counts and by its host.
 
     ``docs`` needs doc_id, text and source (the host); other columns are ignored. Adds to the
     measures: base_failed (fewer than ``min_words`` words, or more than ``max_repeated`` percent of
     them in repeated runs), host_rate (the shrunk share of the host's documents that fail this or
-    have more than ``max_symbols`` symbols per 100 word characters; null without a source) and kept
+    have more than ``max_symbols`` symbols per 100 word characters or more than ``max_dup_lines``
+    percent of lines that repeat an earlier one; null without a source) and kept
     (neither the document nor its host failed). One row per document; an empty table gives none.
     """
     base = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeated} * n_words")
-    rows = stored(measures(docs).withColumn("base_failed", base), "host-rules")
-    failed = F.expr(f"base_failed OR 100 * n_symbols > {max_symbols} * word_chars")
-    hosts = host_rates(rows.select("source", failed.alias("failed")))
+    failed = F.expr(
+        f"base_failed OR 100 * n_symbols > {max_symbols} * word_chars OR 100 * n_dup_lines > {max_dup_lines} * n_lines"
+    )
+    measured = measures(docs).withColumn("base_failed", base).withColumn("failed", failed).drop("n_lines")
+    rows = stored(measured, "host-rules")
+    hosts = host_rates(rows.select("source", "failed"))
     hosts = hosts.select("source", F.col("failure_rate").alias("host_rate"))
     kept = ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_host_rate)
-    return rows.join(hosts, "source", "left").withColumn("kept", kept)
+    return rows.drop("failed").join(hosts, "source", "left").withColumn("kept", kept)

@@ -175,6 +175,17 @@ def test_host_rules(spark, docs, rows, empty):
     assert rates["bad"] > 0.9 and rates["new"] < 1 and rates["h3"] < 0.1
 
 
+def test_hosts_of_repeated_lines_are_rejected(spark):
+    # Made-up pages; those of one host repeat a short line between others.
+    made = []
+    for i in range(400):
+        lines = [" ".join(f"w{i}x{j}x{k}" for k in range(8)) for j in range(6)]
+        made.append((i, ("\nRead more\n" if i % 4 == 0 else "\n").join(lines), "menus" if i % 4 == 0 else f"h{i % 4}"))
+    judged = host_rules.judge_documents(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {(r.source, r.kept) for r in judged} == {("menus", False), ("h1", True), ("h2", True), ("h3", True)}
+
+
 def test_packing_reads_back(docs, rows, empty):
     path = queries.tokenizer_file("word_bpe_49k.json")
     plain, sequences, pieces = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
