@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    chat, decontamination, host_rules, licenses, packing, quality_model, simhash, substrings,
-    token_counts, toxicity,
+    chat, decontamination, hard_negatives, host_rules, lexical_search, licenses, packing, quality_model,
+    sharding, simhash, substrings, token_counts, toxicity,
 )
+from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
 
@@ -109,3 +110,41 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def host_judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return host_rules.judge_documents(read_table(spark, root, "documents")).drop("source")
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding among all embeddings.
+
+    Components are scaled by 256 and rounded down, so that scores are exact. Every seventh row's label is
+    moved on by one, as wrong labels to mine against.
+    """
+    whole = F.expr("forall(embedding, x -> x is not null and abs(x) < double('infinity'))")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, root, "embeddings").where("embedding is not null").where(whole).select(
+        "vec_id", moved.alias("label"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("embedding")
+    )
+    return hard_negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document in 40 equal shards, and its shard if there were one more.
+
+    The shards are written under the checkpoint folder; sizes and checksums are those of the stored texts.
+    """
+    shards = [1.0] * 40
+    written = sharding.write_shards(read_table(spark, root, "documents"), shards, work_dir(spark, "shards"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return written.select(
+        "doc_id",
+        (F.octet_length(text) + F.lit(16)).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of(F.col("doc_id"), [*shards, 1.0]).alias("grown_shard"),
+    )
