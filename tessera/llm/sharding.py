@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.numbering import numbered
+from tessera.llm.numbering import numbered, shares_of
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
@@ -41,7 +41,8 @@ def shard_records(records: DataFrame, weights: Sequence[float], key: str = "doc_
     """
     kept = [c for c in records.columns if c.lower() not in ("shard", "slot")]
     placed = records.select(*(F.col(f"`{c}`") for c in kept), shard_of(F.col(f"`{key}`"), weights).alias("shard"))
-    slots = numbered(placed, "shard", F.col(f"`{key}`"), records.count())
+    largest = records.count() * max(weights) / sum(weights)
+    slots = numbered(placed, "shard", F.col(f"`{key}`"), shares_of(F.lit(largest)))
     return slots.select("row.*", F.col("number").alias("slot"))
 
 
