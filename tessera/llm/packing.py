@@ -11,18 +11,18 @@ number among pieces of that length.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.numbering import numbered, shares_of
 from tessera.llm.storage import stored
 from tessera.llm.tokens import token_ids
 
-_NUMBERED = 200_000  # pieces of one length that are numbered in one task
-
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenize whole texts and cut those longer than ``capacity``.
@@ -34,11 +34,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     step, end = 4 * capacity, end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_ids(tokenizer).encode
+        known = token_ids(tokenizer)
         for b in batches:
             owner, rows = [], []
             for i, t in enumerate(b.column(1).cast(pa.binary())):
-                ids = encode(t.as_py()) + end
+                ids = known.encode(t.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     owner.append(i)
@@ -49,6 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
                     [b.column(0).take(pa.array(owner)), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
+        known.forget()  # the worker may go on with other work
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
@@ -126,32 +127,22 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, dic
     return plan
 
 
-def _places(plan: list[tuple[int, dict[int, int]]], capacity: int) -> np.ndarray:
-    """Rows (length, first number, sequences, first sequence, offset), sorted by the first two."""
-    rows, numbered, sequence = [], np.zeros(capacity + 1, np.int64), 0
+def _places(plan: list[tuple[int, dict[int, int]]]) -> list[tuple[int, ...]]:
+    """Rows (length, first number, number after the last, sequences, first sequence, offset).
+
+    Pieces of a length take their numbers in turn. A row deals out those from its first number on, one
+    to each of its sequences, and again behind these as long as there are any.
+    """
+    rows, dealt, sequence = [], Counter(), 0
     for repeats, used in plan:
         offset = 0
         for length, n in used.items():
-            rows.append((length, numbered[length], repeats, sequence, offset))
-            numbered[length] += n * repeats
+            first = dealt[length]
+            dealt[length] += n * repeats
+            rows.append((length, first, dealt[length], repeats, sequence, offset))
             offset += n * length
         sequence += repeats
-    rows = np.array(rows, np.int64).reshape(-1, 5)
-    return rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-
-
-def _numbered(pieces: DataFrame, total: int) -> DataFrame:
-    """Add ``number``: 0, 1, ... among pieces of equal length, counted in shares of each length."""
-    shares = total // _NUMBERED + 1
-    pieces = pieces.withColumn("share", F.expr(f"pmod(xxhash64(doc_id, piece), {shares})"))
-    before = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
-    shares = pieces.groupBy("length", "share").agg(F.count("*").alias("n")).select(
-        "length", "share", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")
-    )
-    within = F.row_number().over(Window.partitionBy("length", "share").orderBy("doc_id", "piece"))
-    return pieces.withColumn("within", within).join(shares, ["length", "share"]).withColumn(
-        "number", F.expr("before + within - 1")
-    )
+    return rows
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -162,23 +153,20 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1)
     sequence_id and offset, the piece's place there; places in a sequence have no gaps. Null and
     empty texts take one token; an empty table gives no rows.
     """
+    spark = docs.sparkSession
     pieces = stored(token_pieces(docs, tokenizer, capacity, end_id), "packing-pieces")
-    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # up to ``capacity``
-    places = _places(plan_sequences(counts, capacity), capacity)
-    span = sum(counts.values()) + 1
-    starts = places[:, 0] * span + places[:, 1]
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            length, number = b.column(3).to_numpy(), b.column(5).to_numpy()
-            at = places[np.searchsorted(starts, length * span + number, "right") - 1]
-            copy, sequence = np.divmod(number - at[:, 1], at[:, 2])
-            yield pa.RecordBatch.from_arrays(
-                [*b.columns[:5], pa.array(at[:, 3] + sequence), pa.array(at[:, 4] + copy * length)],
-                [*b.schema.names[:5], "sequence_id", "offset"],
-            )
-
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return _numbered(pieces, span).select(*columns, "number").mapInArrow(place, schema)
+    counts = [tuple(r) for r in pieces.groupBy("length").count().collect()]  # up to ``capacity``
+    sizes = spark.createDataFrame(counts, "length long, size long")
+    sized = pieces.join(F.broadcast(sizes), "length")
+    pieces = numbered(sized, "length", F.struct("doc_id", "piece"), shares_of(F.col("size"))).select("row.*", "number")
+    # Each row of the plan uses up a length, so there are about as many places as lengths.
+    places = spark.createDataFrame(
+        _places(plan_sequences(dict(counts), capacity)),
+        "of_length long, first long, after long, sequences long, sequence long, place long",
+    )
+    placed = pieces.join(F.broadcast(places), F.expr("length = of_length AND number >= first AND number < after"))
+    return placed.select(
+        "doc_id", "piece", "start", "length", "ids_crc32",
+        F.expr("sequence + (number - first) % sequences").alias("sequence_id"),
+        F.expr("place + (number - first) div sequences * length").alias("offset"),
+    )

@@ -1,4 +1,4 @@
-"""Token ids of texts, as little-endian 32-bit numbers, from a tokenizer that drops white space."""
+"""Token ids of texts, as little-endian 32-bit numbers."""
 
 from __future__ import annotations
 
@@ -8,60 +8,68 @@ import struct
 
 from tokenizers import Tokenizer
 
-_REMEMBERED = 400_000  # parts of texts whose ids a worker keeps
+from tessera.llm.remembered import Remembered
+
+_WORDS_ROOM, _PARTS_ROOM = 96 << 20, 16 << 20  # bytes for remembered ids
 # The split pattern for which words of Latin-1 characters are also split here.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LATIN = re.compile(r"[!-~À-ÿ]+")
 _LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
-class _Parts(dict):
+class _Parts(Remembered):
     """Ids of single parts in lower case, straight from the tokenizer's merges."""
 
     def __init__(self, tokenizer: Tokenizer):
+        super().__init__(_PARTS_ROOM)
         self.model, self.bytes = tokenizer.model, tokenizer.pre_tokenizer[1]
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
         plain = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
         ids = [t.id for t in self.model.tokenize(plain)]
-        value = self[part] = struct.pack(f"<{len(ids)}I", *ids)
-        return value
+        return self.keep(part, struct.pack(f"<{len(ids)}I", *ids))
 
 
-class TokenIds(dict):
+class TokenIds(Remembered):
     """Ids of a text's words, which are parted by ASCII white space and looked up here.
 
-    The tokenizer must drop white space, so that a text's ids are those of its words in turn. Each
-    different word is encoded once while there is room to remember it. For the common split into
-    letters, digits and signs, words of Latin-1 characters skip the tokenizer's slower general
-    normalisation; all others, and words that may hold special tokens, go through it.
+    That gives the text's own ids if the tokenizer splits texts into letters, digits and signs and
+    drops white space; texts are encoded whole for all other tokenizers. Each different word is encoded
+    once while there is room to remember it. Words of Latin-1 characters skip the tokenizer's slower
+    general normalisation; all others, and words that may hold special tokens, go through it.
     """
 
     def __init__(self, path: str):
+        super().__init__(_WORDS_ROOM)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
-        known = steps[0].get("pattern", {}).get("Regex") == _PATTERN
-        self.parts = _Parts(self.tokenizer) if known else None
+        self.by_word = steps[0].get("pattern", {}).get("Regex") == _PATTERN
+        self.parts = _Parts(self.tokenizer) if self.by_word else None
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
         text = word.decode()
-        if self.parts is not None and _LATIN.fullmatch(text) and "<|" not in text:
+        if _LATIN.fullmatch(text) and "<|" not in text:
             value = b"".join(map(self.parts.__getitem__, _LATIN_PARTS.findall(text.lower())))
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            value = struct.pack(f"<{len(ids)}I", *ids)
-        self[word] = value
-        return value
+            value = self._encode(text)
+        return self.keep(word, value)
+
+    def _encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes | None) -> bytes:
+        if not self.by_word:
+            return self._encode((text or b"").decode())
         return b"".join(map(self.__getitem__, (text or b"").split()))
 
+    def forget(self) -> None:
+        super().forget()
+        if self.parts:
+            self.parts.forget()
+
 
 _loaded: dict[str, TokenIds] = {}
 

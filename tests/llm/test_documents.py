@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from tessera.llm import (
-    chat, decontamination, host_rules, licenses, packing, quality_model, queries, simhash,
+    chat, decontamination, host_rules, licenses, numbering, packing, quality_model, queries, remembered, simhash,
     substrings, token_counts, toxicity,
 )
 from tessera.llm.license_texts import common_notices
@@ -186,7 +187,8 @@ def test_hosts_of_repeated_lines_are_rejected(spark):
     assert {(r.source, r.kept) for r in judged} == {("menus", False), ("h1", True), ("h2", True), ("h3", True)}
 
 
-def test_packing_reads_back(docs, rows, empty):
+def test_packing_reads_back(docs, rows, empty, monkeypatch):
+    monkeypatch.setattr(numbering, "_SHARE", 5)
     path = queries.tokenizer_file("word_bpe_49k.json")
     plain, sequences, pieces = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
     placed = packing.pack(docs, path, 256).collect()
@@ -197,6 +199,8 @@ def test_packing_reads_back(docs, rows, empty):
         size = len(plain.encode(t or "", add_special_tokens=False).ids) + 1
         own = sorted(pieces[i], key=lambda r: r.piece)
         assert [r.start for r in own] == list(range(0, size, 256)) and sum(r.length for r in own) == size
+        ids = np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], "<u4")
+        assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in own]
     for held in sequences.values():
         at = 0
         for offset, length in sorted(held):
@@ -207,6 +211,20 @@ def test_packing_reads_back(docs, rows, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_tokenizers_that_keep_white_space_encode_whole_texts():
+    from tessera.llm.tokens import token_ids
+
+    path, text = queries.tokenizer_file("byte_bpe_50k.json"), "the cat  sat\n on it"
+    assert np.frombuffer(token_ids(path).encode(text.encode()), "<u4").tolist() == Tokenizer.from_file(path).encode(text).ids
+
+
+def test_remembered_words_stay_within_their_room():
+    known = remembered.Remembered(10_000)
+    for i in range(1000):
+        assert known.keep(b"x" * (i % 300), i) == i
+        assert sum(len(k) for k in known) < 10_000 and len(known) < 100
+
+
 def test_gaps_are_filled_whenever_lengths_allow():
     r = random.Random(5)
     for _ in range(300):
