@@ -12,7 +12,9 @@ restart, cannot double-apply it.
 
 Replacing partitions is not atomic, so a merge first completes its staged result and marks it. If
 a merge stops while replacing, the next one finds the mark and applies the staged result again
-before it does anything else; no stored row is lost.
+before it does anything else; no stored row is lost. A table's results are staged in one folder beside
+it, whoever merges, so a job finishes what a stream left and the other way round. Merges into one
+table must follow one another.
 """
 
 from __future__ import annotations
@@ -121,7 +123,6 @@ def merge_into(
     partitions: Mapping[str, Column],
     combine: str = "latest",
     version: str | None = None,
-    staging_root: str | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` (created when missing).
 
@@ -135,14 +136,15 @@ def merge_into(
     * ``"max:<col>"`` - one row per key with the greatest non-null ``<col>`` of old and new.
     """
     with persisted(updates) as batch:
-        _merge(batch, path, keys, partitions, combine, version, staging_root or path + "_staging")
+        _merge(batch, path, keys, partitions, combine, version)
 
 
 def _merge(
     updates: DataFrame, path: str, keys: Sequence[str], partitions: Mapping[str, Column],
-    combine: str, version: str | None, staging_root: str,
+    combine: str, version: str | None,
 ) -> None:
     spark = updates.sparkSession
+    staging_root = path.rstrip("/") + "_staging"
     schema = updates.schema
     names = list(partitions)
     for staging in _unapplied(spark, staging_root):

@@ -37,9 +37,7 @@ def write_bar_table(base: DataFrame, path: str, ticker_buckets: int = 1) -> None
     write_partitioned(current, path, bar_partitions(ticker_buckets))
 
 
-def upsert_bars(
-    updates: DataFrame, path: str, staging_root: str | None = None, ticker_buckets: int = 1
-) -> None:
+def upsert_bars(updates: DataFrame, path: str, ticker_buckets: int = 1) -> None:
     """Merge a batch of bars (late, revised or repeated) into the bar table: a bar replaces
     the stored one when it was loaded later, and is inserted when its key is new."""
     merge_into(
@@ -49,7 +47,6 @@ def upsert_bars(
         bar_partitions(ticker_buckets),
         combine="latest",
         version="loaded_at",
-        staging_root=staging_root,
     )
 
 

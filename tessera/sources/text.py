@@ -9,14 +9,15 @@ Three ways in, as exports arrive:
 
 Inference costs one extra pass over the input. When the target types are known,
 ``read_typed_csv`` infers (as the exports require) and then casts every column to its declared
-type, so a column inferred narrower (``int`` for a ``bigint``) or as text comes out as declared.
+type, so a column inferred narrower (``int`` for a ``bigint``) comes out as declared. Text is never
+taken for a number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 # Options that read back what a standard writer produces: RFC 4180 quoting (a quote inside a
 # quoted field is doubled), fields kept with their surrounding spaces.
@@ -86,14 +87,17 @@ def read_typed_csv(
 ) -> DataFrame:
     """Read a headed export with inferred types, then cast each column to ``schema``.
 
-    Timestamps are read as declared, not as inferred: an inferred one is an instant in the
-    session's time zone, where some wall-clock times don't exist.
+    Text is read as text, also where all values look like numbers: ``007`` stays as it is. Timestamps
+    too are read as declared, not as inferred: an inferred one is an instant in the session's time zone,
+    where some wall-clock times don't exist.
     """
     inferred = csv_delimited(spark, path, sep=sep, multi_line=multi_line).schema
     declared = {f.name: f.dataType for f in schema}
     types = StructType()
     for f in inferred:
-        types.add(f.name, declared.get(f.name, f.dataType) if isinstance(f.dataType, TimestampType) else f.dataType)
+        wanted = declared.get(f.name, f.dataType)
+        as_declared = isinstance(wanted, StringType) or isinstance(f.dataType, TimestampType)
+        types.add(f.name, wanted if as_declared else f.dataType)
     df = spark.read.csv(
         path, schema=types, sep=sep, header=True, multiLine=multi_line, mode="PERMISSIVE", **_TEXT_OPTIONS
     )

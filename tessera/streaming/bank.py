@@ -45,7 +45,6 @@ def start_outcomes_by_month(
             ["contact_id"],
             {"call_month": F.date_format("contact_ts", "yyyy-MM")},
             combine="replace",
-            staging_root=f"{checkpoint}/staging",
         )
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -42,7 +42,7 @@ def start_latest_bars(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_bars(batch, table, staging_root=f"{checkpoint}/staging")
+        upsert_bars(batch, table)
 
     return _start(bar_stream(spark, source, max_files), apply, checkpoint, once)
 
@@ -86,7 +86,6 @@ def start_yearly_max_high(
             ["ticker", "year"],
             {"year_part": F.col("year")},
             combine="max:max_high",
-            staging_root=f"{checkpoint}/staging",
         )
 
     return _start(bar_stream(spark, source, max_files), apply, checkpoint, once)

@@ -135,3 +135,23 @@ def test_merge_after_a_crash_loses_no_row(spark, tmp_path, monkeypatch):
             upsert_bars(spark.createDataFrame([_bar("BBBB", D1, 20.0, T(2013, 12, 30, 18))], STOCK_BARS), path)
     upsert_bars(spark.createDataFrame([_bar("CCCC", D1, 30.0, T(2013, 12, 30, 18))], STOCK_BARS), path)
     assert {r.ticker for r in read_bar_table(spark, path).collect()} == {"AAAA", "BBBB", "CCCC"}
+
+
+def test_stream_and_batch_finish_each_others_merges(spark, tmp_path, monkeypatch):
+    src, ck, path = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "bars")
+    write_bar_table(spark.createDataFrame([_bar("AAAA", D1, 10.0, T(2013, 12, 30, 18))], STOCK_BARS), path)
+    _drop(spark, [_bar("BBBB", D1, 20.0, T(2013, 12, 30, 18))], STOCK_BARS, src)
+    mark = merge._mark
+
+    def stop_before_applied(spark, folder, name):
+        if name == merge._APPLIED:
+            raise RuntimeError("stopped")
+        mark(spark, folder, name)
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_mark", stop_before_applied)
+        with pytest.raises(Exception, match="stopped"):
+            bar_streams.start_latest_bars(spark, src, path, ck).awaitTermination()
+    upsert_bars(spark.createDataFrame([_bar("CCCC", D1, 30.0, T(2013, 12, 30, 18))], STOCK_BARS), path)
+    bar_streams.start_latest_bars(spark, src, path, ck).awaitTermination()
+    assert {r.ticker for r in read_bar_table(spark, path).collect()} == {"AAAA", "BBBB", "CCCC"}

@@ -12,6 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.operators import cleaning, clustering, explore, features, metrics
+from tessera.operators.persistence import persisted
 
 
 def test_cleaning_operators(spark):
@@ -110,3 +111,35 @@ def test_kmeans_does_not_depend_on_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert centres[0] == centres[1]
+
+
+def test_equal_inputs_share_one_kept_copy_until_the_last_user_ends(spark):
+    def kept(df):
+        return df.storageLevel.useMemory
+
+    one, other = (spark.range(100).selectExpr("id * 3 AS x") for _ in range(2))
+    with persisted(one):
+        with persisted(other):
+            assert kept(one)
+        assert kept(one)
+    assert not kept(one)
+    first, second = persisted(one), persisted(other)
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)  # as when the thread that came first is done first
+    assert kept(other)
+    second.__exit__(None, None, None)
+    assert not kept(other)
+    by_caller = one.persist()
+    with persisted(other):
+        pass
+    assert kept(by_caller)
+    by_caller.unpersist()
+
+
+def test_category_order_puts_zero_first(spark):
+    # Slots with at most four values are categories; the rest stay numbers.
+    rows = [(Vectors.dense([v, float(i)]),) for i, v in enumerate([3.0, 0.0, -1.0, 7.0, 0.0, 3.0])]
+    points = spark.createDataFrame(rows, ["features"])
+    model = features.index_features("features", "indexed", 4).fit(points)
+    assert model.categoryMaps[0] == {0.0: 0, -1.0: 1, 3.0: 2, 7.0: 3} and 1 not in model.categoryMaps

@@ -78,3 +78,10 @@ def test_csv_keeps_wall_clock_times_that_a_time_zone_skips(spark, tmp_path):
         assert sorted(tuple(r) for r in read_typed_csv(spark, path, schema).collect()) == rows
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_declared_text_that_looks_like_a_number_stays_text(spark, tmp_path):
+    _write(str(tmp_path / "codes" / "p.csv"), "id,code\n1,007\n2,1E5\n3,\n4,1.50\n")
+    schema = StructType([StructField("id", LongType()), StructField("code", StringType())])
+    rows = read_typed_csv(spark, str(tmp_path / "codes"), schema).collect()
+    assert sorted(map(tuple, rows)) == [(1, "007"), (2, "1E5"), (3, None), (4, "1.50")]
