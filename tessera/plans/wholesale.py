@@ -1,5 +1,5 @@
-"""Wholesale customer jobs on six spend columns: a summary, k-means segments, and a model of the
-sales channel."""
+"""Wholesale customer jobs on six spend columns: a summary, k-means segments, similar customers, and a
+model of the sales channel."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering, explore, features, supervised
+from tessera.operators.neighbours import nearest_rows
 from tessera.operators.persistence import persisted
 from tessera.operators.versions import distinct_copies
 from tessera.sources.tables import read_table
@@ -113,3 +114,23 @@ def channel_accuracy(pts: DataFrame) -> DataFrame:
 def wholesale_channel_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy of the channel model, beside the majority share."""
     return channel_accuracy(points(spark, root))
+
+
+def wholesale_similar_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten customers whose yearly spend is closest to each customer's, over all six categories."""
+    customers = features.complete_rows(distinct_copies(raw_spend(spark, root), ["customer_id", *SPEND]), SPEND)
+    return nearest_rows(customers, "customer_id", SPEND).withColumnRenamed("similar", "similar_id").select(
+        "customer_id", "rank", "similar_id", "distance"
+    )
+
+
+_SQUARES_SQL = " + ".join(f"(a.{c} - b.{c})::DOUBLE ** 2" for c in SPEND)
+WHOLESALE_SIMILAR_CUSTOMERS_SQL = f"""
+WITH c AS (SELECT DISTINCT customer_id, {", ".join(SPEND)} FROM wholesale_spend
+           WHERE {" AND ".join(f"{c} IS NOT NULL" for c in SPEND)}),
+pairs AS (SELECT a.customer_id, b.customer_id AS similar_id, sqrt({_SQUARES_SQL}) AS distance
+          FROM c a JOIN c b ON a.customer_id <> b.customer_id)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS rank, similar_id, distance
+FROM pairs WINDOW w AS (PARTITION BY customer_id ORDER BY distance, similar_id)
+QUALIFY row_number() OVER w <= 10
+"""
