@@ -179,3 +179,65 @@ SELECT ticker, CAST(row_number() OVER w AS INTEGER) AS rank, other_ticker, corre
 FROM pairs WINDOW w AS (PARTITION BY ticker ORDER BY correlation DESC, other_ticker)
 QUALIFY row_number() OVER w <= 10
 """
+
+
+def momentum_backtest(bars: DataFrame, months: int = 12, share: int = 10) -> DataFrame:
+    """Hold, each month, the best one in ``share`` of tickers by their rise over the ``months`` before.
+
+    One row per month with candidates: how many there are and are picked, the mean return of the picks
+    and of all candidates in that month, and the value of one unit held in picks since the first row.
+    A ticker without a price in the month returns 0. Prices are the last of each month.
+    """
+    used = current_bars(bars.select("ticker", "Date", "AdjClose", "loaded_at")).where(_finite(F.col("AdjClose")) > 0)
+    month = (F.year("Date") * 12 + F.month("Date") - 1).alias("month")
+    prices = used.groupBy("ticker", month).agg(F.max_by("AdjClose", "Date").alias("price"))
+    traded = prices.select("month").distinct()
+    by_month = Window.partitionBy("ticker").orderBy("month")
+    # Seen from the month before the one held.
+    seen = prices.select(
+        "ticker", (F.col("month") + 1).alias("month"), "price",
+        F.max("price").over(by_month.rangeBetween(-months, -months)).alias("earlier"),
+        F.max("price").over(by_month.rangeBetween(1, 1)).alias("later"),
+    ).where("earlier IS NOT NULL").join(traded, "month", "left_semi")
+    best = F.row_number().over(Window.partitionBy("month").orderBy(F.desc(F.col("price") / F.col("earlier")), "ticker"))
+    sizes = seen.groupBy("month").agg(F.count(F.lit(1)).alias("candidates"))
+    held = seen.withColumn("place", best).join(sizes, "month").withColumns({
+        "picked": (F.col("place") - 1) * share < F.col("candidates"),
+        "gain": F.coalesce(F.col("later") / F.col("price") - 1, F.lit(0.0)),
+    })
+    monthly = held.groupBy("month", "candidates").agg(
+        F.count_if("picked").alias("picks"),
+        F.avg(F.when(F.col("picked"), F.col("gain"))).alias("picks_return"),
+        F.avg("gain").alias("market_return"),
+    )
+    start = F.make_date((F.floor(F.col("month") / 12)).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1))
+    value = F.product(1 + F.col("picks_return")).over(Window.orderBy("month"))  # one row a month
+    return monthly.select(start.alias("month_start"), "candidates", "picks", "picks_return", "market_return", value.alias("picks_value"))
+
+
+def stock_momentum_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly returns of the tenth of tickers that rose most over twelve months, beside all tickers."""
+    return momentum_backtest(raw_bars(spark, root))
+
+
+STOCK_MOMENTUM_BACKTEST_SQL = f"""
+WITH prices AS (
+  SELECT ticker, date_trunc('month', Date)::DATE AS month, arg_max(AdjClose, Date) AS price
+  FROM ({CURRENT_BARS_SQL}) WHERE AdjClose > 0 AND isfinite(AdjClose) GROUP BY 1, 2),
+held AS (
+  SELECT m.month, p.ticker, p.price / e.price AS rise, coalesce(n.price / p.price - 1, 0) AS gain
+  FROM (SELECT DISTINCT month FROM prices) m
+  JOIN prices p ON p.month = m.month - INTERVAL 1 MONTH
+  JOIN prices e ON e.ticker = p.ticker AND e.month = m.month - INTERVAL 13 MONTH
+  LEFT JOIN prices n ON n.ticker = p.ticker AND n.month = m.month),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY rise DESC, ticker)
+            <= ceil(count(*) OVER (PARTITION BY month) / 10) AS picked FROM held),
+monthly AS (
+  SELECT month, count(*) AS candidates, count(*) FILTER (picked) AS picks,
+         avg(gain) FILTER (picked) AS picks_return, avg(gain) AS market_return
+  FROM ranked GROUP BY 1)
+SELECT month AS month_start, candidates, picks, picks_return, market_return,
+       product(1 + picks_return) OVER (ORDER BY month) AS picks_value
+FROM monthly
+"""

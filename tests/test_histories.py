@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 
 from tessera.operators.patterns import frequent_patterns
-from tessera.plans import bank_clients, stock_history
+from tessera.plans import bank_clients, bank_drift, stock_history
 from tests.conftest import assert_matches_sql, table_dirs
 
 CASES = [
     (stock_history.stock_bars_as_known, stock_history.STOCK_BARS_AS_KNOWN_SQL),
     (stock_history.stock_moving_figures, stock_history.STOCK_MOVING_FIGURES_SQL),
     (stock_history.stock_closest_tickers, stock_history.STOCK_CLOSEST_TICKERS_SQL),
+    (stock_history.stock_momentum_backtest, stock_history.STOCK_MOMENTUM_BACKTEST_SQL),
+    (bank_drift.bank_feature_drift, bank_drift.BANK_FEATURE_DRIFT_SQL),
     (bank_clients.bank_call_rounds, bank_clients.BANK_CALL_ROUNDS_SQL),
     (bank_clients.bank_time_to_yes, bank_clients.BANK_TIME_TO_YES_SQL),
     (bank_clients.bank_attribute_patterns, bank_clients.BANK_ATTRIBUTE_PATTERNS_SQL),
@@ -80,3 +82,12 @@ def test_patterns_leave_out_null_and_rare_values(spark):
     found = {r.pattern: (r["rows"], r.hits, round(r.gain, 6)) for r in frequent_patterns(df, ["p", "q"], df.hit == 1, 2).collect()}
     assert found == {"p=a; q=x": (40, 40, round(1 - 40 / 60, 6)), "p=b; q=x": (39, 0, round(0 - 40 / 79, 6))}
     assert frequent_patterns(df.limit(0), ["p", "q"], df.hit == 1).count() == 0
+
+
+def test_drift_of_moved_missing_and_new_values(spark):
+    t = dt.datetime
+    rows = [(t(2020, 5, i + 1), i, None) for i in range(10)] + [(t(2021, 1, 1), i, i) for i in range(5, 15)]
+    rows += [(t(2021, 3, 9), None, None)]
+    df = spark.createDataFrame(rows, "at timestamp_ntz, moved int, unknown int")
+    found = {(r.feature, r.month_start.month): (r.contacts, r.missing, r.distance) for r in bank_drift.monthly_drift(df, ["moved", "unknown"], "at", dt.date(2021, 1, 1)).collect()}
+    assert found == {("moved", 1): (10, 0, 0.5), ("moved", 3): (1, 1, None), ("unknown", 1): (10, 0, None), ("unknown", 3): (1, 1, None)}
