@@ -26,6 +26,7 @@ from tessera.llm.storage import drop_documents, stored
 
 _digest = partial(xxhash.xxh64_intdigest, seed=42)
 _SLICE = 1 << 20  # shingles whose bits are counted at a time
+_SPREAD = 20_000  # fingerprints indexed in one task
 _PAIRS = 1 << 21  # compared pairs held at a time
 
 
@@ -132,7 +133,9 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 3, group_limit: int =
     if not 0 <= max_bits <= 3:
         raise ValueError("two segments guarantee a match for up to 3 differing bits")
     (name,) = distinct.columns
-    level = distinct.select(
+    # Every fingerprint becomes 64 rows, so they are spread by number; the input may lie in a few files.
+    tasks = min(distinct.count() // _SPREAD, 10_000) + 1
+    level = distinct.repartition(tasks, name).select(
         F.col(name).alias("value"), F.lit(0).cast("long").alias("key"), F.lit(0).alias("start")
     )
     links, width = None, 64
@@ -185,5 +188,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents that remain when each near-duplicate group keeps its smallest doc_id."""
+    """The documents that remain when each near-duplicate group keeps its smallest doc_id.
+
+    Null texts and texts without words are near each other, so one of them stays. An empty table stays
+    empty.
+    """
     return drop_documents(docs, near_duplicates(docs, shingle, max_bits).where("doc_id != component_id"))
