@@ -123,5 +123,8 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """The documents that hold no window of any item, unchanged."""
+    """The documents that hold no window of any item, unchanged.
+
+    Null and empty texts hold none and stay. Without items all documents stay; an empty table stays empty.
+    """
     return drop_documents(docs, contamination(docs, items, length).where("n_hit > 0"))

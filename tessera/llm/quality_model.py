@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.llm.storage import drop_documents, stored
+from tessera.llm.storage import stored
 
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123)) + bytes(range(128, 256))
@@ -117,6 +118,11 @@ def fit(described: DataFrame, shrinkage: float = 0.1) -> QuadraticDiscriminant |
     return QuadraticDiscriminant(means, np.linalg.inv(factors), np.log(counts / counts.sum()) - logs)
 
 
+def _scores(model: QuadraticDiscriminant | float, statistics: pa.Array) -> np.ndarray:
+    x = statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
+    return np.full(len(x), model) if isinstance(model, float) else model.scores(x)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> DataFrame:
     """Score every document's quality from 0 to 1: rows (doc_id, score).
 
@@ -130,14 +136,29 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = b.column(1).flatten().to_numpy().reshape(-1, len(STATISTICS))
-            score = np.full(len(x), model) if isinstance(model, float) else model.scores(x)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(score)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(_scores(model, b.column(1)))], ["doc_id", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return described.mapInArrow(run, f"doc_id {id_type}, score double")
 
 
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _described(texts: pa.Array) -> pa.Array:
+    return pa.array([describe_text(t.as_py()) for t in texts.cast(pa.binary())], pa.list_(pa.float64()))
+
+
 def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents whose score is at least ``threshold``, unchanged."""
-    return drop_documents(docs, score_quality(docs, labels).where(F.col("score") < threshold))
+    """The documents whose score is at least ``threshold``, unchanged and with all their columns.
+
+    Documents are stored with their statistics before the model is fitted, so dropping the poor ones
+    takes no join. Null and empty texts are scored like any other; an empty table stays empty.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), _described("text").alias("x")), "quality-documents")
+    labels = labels.select(F.col("doc_id").alias("label_id"), F.col("quality").alias("label"))
+    model = fit(rows.join(labels, F.col("doc.doc_id") == F.col("label_id")).select("x", "label"))
+
+    @F.arrow_udf(T.DoubleType())
+    def score(x: pa.Array) -> pa.Array:
+        return pa.array(_scores(model, x))
+
+    return rows.where(score("x") >= threshold).select("doc.*")
