@@ -16,20 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from tessera.llm.remembered import Remembered
+
 _SPACE = "▁"  # written for a space in pieces
-_REMEMBERED = 800_000  # parts whose count a worker keeps
+_ROOM = 128 << 20  # bytes for remembered counts
 _UNKNOWN_PENALTY = 10.0
 
 
-class UnigramCounter(dict):
+class UnigramCounter(Remembered):
     """Number of pieces of each part of a text that pieces don't cross, remembered per part.
 
     ``scores`` maps pieces to scores. A character that no piece covers alone may also stand by
-    itself, at a score below all pieces, and counts as one token, or as its UTF-8 bytes if
-    ``byte_fallback``.
+    itself, at a score below all pieces. It counts as its UTF-8 bytes if ``byte_fallback``; otherwise
+    such characters in a row are one token.
     """
 
     def __init__(self, scores: dict[str, float], byte_fallback: bool):
+        super().__init__(_ROOM)
         self.pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self.pieces.add_word(piece, (len(piece), score))
@@ -41,27 +44,26 @@ class UnigramCounter(dict):
         self.parts = re.compile("(?s).+" if inner else f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 
     def __missing__(self, part: str) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
         n = len(part)
         score, count = [float("-inf")] * (n + 1), [0] * (n + 1)
         score[0] = 0.0
+        unknown: set[int] = set()  # where the best pieces end in a character that stands alone
         # Places of characters that no piece covers alone, each settled once its score is final.
         alone = [] if self.single.issuperset(part) else [i for i in range(n) if part[i] not in self.single]
         alone = alone[::-1]
         for last, (size, piece) in chain(self.pieces.iter(part), [(n, (1, 0.0))]):  # by end, longest first
             while alone and alone[-1] < last:
-                self._stand_alone(part, alone.pop(), score, count)
+                self._stand_alone(part, alone.pop(), score, count, unknown)
             if last < n and (total := score[last + 1 - size] + piece) > score[last + 1]:
                 score[last + 1] = total
                 count[last + 1] = count[last + 1 - size] + 1
-        self[part] = count[n]
-        return count[n]
+        return self.keep(part, count[n])
 
-    def _stand_alone(self, part: str, i: int, score: list[float], count: list[int]) -> None:
+    def _stand_alone(self, part: str, i: int, score: list[float], count: list[int], unknown: set[int]) -> None:
         if score[i] + self.unknown > score[i + 1]:
             score[i + 1] = score[i] + self.unknown
-            count[i + 1] = count[i] + (len(part[i].encode()) if self.byte_fallback else 1)
+            count[i + 1] = count[i] + (len(part[i].encode()) if self.byte_fallback else i not in unknown)
+            unknown.add(i + 1)
 
     def count(self, text: str | None) -> int:
         if not text:

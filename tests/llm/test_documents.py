@@ -249,7 +249,7 @@ def test_token_ids_and_counts_match_the_tokenizers(docs, rows):
     pieces = {"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -4.0, "▁a": -5.0, "ba": -3.5, "▁▁": -4.0}
     exact = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces.items()], 0, False))
     counter = token_counts.UnigramCounter(pieces, byte_fallback=False)
-    for t in ["ab", "abab  ba", "  a", "b", "bab aab"]:
+    for t in ["ab", "abab  ba", "  a", "b", "bab aab", "x", "xx", "xéx a", "axxb xx", "xaxbx"]:
         assert counter.count(t) == len(exact.encode("▁" + t.replace(" ", "▁")).ids), t
     assert token_counts.count_tokens(docs, queries.tokenizer_file("piece_bpe_32k.model")).where("n_tokens = 0").count() == 2
 
