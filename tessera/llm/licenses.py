@@ -1,15 +1,18 @@
 """Find license notices in documents by how well known notices help to compress them.
 
-Texts that speak of licenses are searched word by word, so line breaks and comment signs don't matter.
-A template is placed where its wording differs in the fewest words, and counts only if these are few. The words there are compressed on their own and with
-the template as zstandard dictionary; the template that saves most, less a charge for the words that
-differ, is the likeliest.
+Words such as "license" or "copyright" are cues. The words around a cue form a block, which is compressed
+on its own and with each template as zstandard dictionary. Templates are ranked by the bytes they save, and
+the first one whose wording differs in few enough words is the notice. Similar licenses may save the same but for
+a few bytes, so of templates that come this close to the first the one with the fewest differing words wins,
+and of equal ones the longest.
+Texts are compared word by word, so line breaks and comment signs don't matter.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.license_texts import common_notices
 
-_DIFFERENCE = 8  # bytes that a differing word counts besides its length: compressed sizes vary by a few
+_CLOSE = 16  # bytes: templates that save this much less than the first may still be the notice
 CUES = r"(?i)licen[cs]e|copyright|warrant|creative\W+commons|all\W+rights\W+reserved|public\W+domain"
+_CUE = re.compile(CUES, re.ASCII)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -91,49 +95,67 @@ class _Templates:
         self.counts = np.array([np.bincount(t[2], minlength=len(self.ids)) for t in self.templates])
         self.counts = self.counts.reshape(len(self.templates), len(self.ids))
         self.least = np.array([len(t[1]) - t[3] for t in self.templates])
+        self.longest = np.array([len(t[1]) + t[3] for t in self.templates])
+
+    def _possible(self, block: np.ndarray) -> np.ndarray:
+        """The templates of which a block holds enough words, in any order, to differ in few."""
+        known = np.bincount(block[block >= 0], minlength=len(self.ids))
+        return np.flatnonzero(np.minimum(self.counts, known).sum(1) >= self.least)
+
+    def _saved(self, block: bytes, possible: np.ndarray) -> list[tuple[int, int]]:
+        """(saved bytes, template), the largest saving first."""
+        alone, saved = len(self.plain.compress(block)), []
+        for k in possible.tolist():
+            # A compressor is too large to keep one for each template.
+            primed = zstandard.ZstdCompressor(level=3, dict_data=self.templates[k][4])
+            saved.append((alone - len(primed.compress(block)), k))
+        return sorted(saved, key=lambda s: (-s[0], s[1]))
 
     def notices(self, text: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
-        """All notices of a text as (name, start, length, saved bytes, differences), in no order.
-
-        Of places that overlap the likeliest counts; what lies around it is searched again.
-        """
+        """All notices of a text as (name, start, length, saved bytes, differences), from first to last."""
         starts, ids = array("q"), array("q")
         for m in _WORD.finditer(text):
             starts.append(m.start())
             ids.append(self.ids.get(m[0].lower(), -1))
-        words, parts = np.array(ids, np.int64), [(0, len(ids))]
-        while parts:
-            low, high = parts.pop()
-            part, found = words[low:high], []
-            shared = np.minimum(self.counts, np.bincount(part[part >= 0], minlength=len(self.ids))).sum(1)
-            for k in np.flatnonzero(shared >= self.least):
-                name, wanted, wanted_ids, most, raw = self.templates[k]
-                for first, end in _places(wanted_ids, part, most):
-                    start, stop = starts[low + first], _WORD.match(text, starts[low + end - 1]).end()
-                    own = _lower_words(text[start:stop])
-                    data, changed = " ".join(own).encode(), _differences(wanted, own)
-                    primed = zstandard.ZstdCompressor(level=3, dict_data=raw)  # too large to keep one for each template
-                    saved = len(self.plain.compress(data)) - len(primed.compress(data))
-                    rank = sum(len(w) + _DIFFERENCE for w in changed) - saved
-                    found.append((rank, low + first, low + end, (name, start, stop - start, saved, changed)))
-            free, taken = np.ones(high - low, bool), []
-            for _, first, end, notice in sorted(found):
-                if free[first - low : end - low].all():
-                    free[first - low : end - low] = False
-                    taken.append((first, end))
-                    yield notice
-            if len(taken) < len(found):
-                edges = [low, *(x for place in sorted(taken) for x in place), high]
-                parts += [(a, b) for a, b in zip(edges[::2], edges[1::2]) if a < b]
+        words, done = np.array(ids, np.int64), 0
+        for cue in _CUE.finditer(text):
+            at = bisect_right(starts, cue.start()) - 1
+            if at < done:
+                continue  # inside the last notice
+            reach, closer = 0, int(self.longest.max(initial=0))
+            while reach != closer:
+                # No template that is left reaches further from the cue than this.
+                reach = closer
+                low, high = max(done, at - reach), at + reach + 1
+                possible = self._possible(words[low:high])
+                closer = int(self.longest[possible].max(initial=0))
+            if not len(possible):
+                continue
+            high = min(high, len(ids))
+            own = _lower_words(text[starts[low] : _WORD.match(text, starts[high - 1]).end()])
+            winners, enough = [], None
+            for saved, k in self._saved(" ".join(own).encode(), possible):
+                if enough is not None and saved < enough:
+                    break
+                name, wanted, wanted_ids, most, _ = self.templates[k]
+                for first, end in _places(wanted_ids, words[low:high], most):
+                    if first <= at - low < end:
+                        enough = saved - _CLOSE if enough is None else enough
+                        changed = _differences(wanted, own[first:end])
+                        winners.append((len(changed), first - end, -saved, name, low + first, low + end, changed))
+            if winners:
+                _, _, saved, name, first, done, changed = min(winners)
+                start, stop = starts[first], _WORD.match(text, starts[done - 1]).end()
+                yield name, start, stop - start, -saved, changed
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, tolerance: float = 0.2) -> DataFrame:
     """The license notices in every document's whole text.
 
     ``docs`` needs doc_id and text; other columns are ignored. ``notices`` maps names to
-    template texts, by default those of common licenses. Only documents that match ``CUES`` are searched.
+    template texts, by default those of common licenses. Only notices that hold a match of ``CUES`` are found.
     Returns a row per notice: doc_id, license, start and length (in characters, from 0),
-    saved_bytes, and differences, the missing (-) and added (+) words. A notice is confirmed if
+    saved_bytes (how much smaller the template makes the words around the notice), and differences, the missing (-) and added (+) words. A notice is confirmed if
     these are at most ``tolerance`` times the template's words. Documents without a notice, null
     and empty texts give no rows.
     """

@@ -297,6 +297,15 @@ def test_license_notice_in_a_long_line(spark):
     assert _notices(spark, text, notices={"GPL-3.0": [template]}) == [(0, "GPL-3.0", notice, ["-this", "-work"])]
 
 
+def test_saved_bytes_choose_the_license(spark):
+    # Made-up licenses: a sentence, and a header that holds it. The text changes one word of the header.
+    sentence = "licensed under the Sample License"
+    header = f"This file is {sentence}, which you find beside it in the main folder of the project"
+    text = f"Copyright A. Sample. {header.replace('main', 'upper')}."
+    found = _notices(spark, text, sentence, "", notices={"Sentence": [sentence], "Header": [header]})
+    assert [n[:2] + n[3:] for n in found] == [(0, "Header", ["+upper", "-main"]), (1, "Sentence", [])]
+
+
 def test_all_license_notices_of_a_line(spark):
     # Made-up line under three licenses, one of them named twice.
     parts = [("MIT", "Released under the MIT License"), ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
