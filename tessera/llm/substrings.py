@@ -14,8 +14,9 @@ Three passes find the repeated windows without shuffling every window:
    documents share costs a few rows per batch rather than a row per document.
 3. Each document gets the spans found for it and drops their words.
 
-The merged sketch is one bit per cell, sized from the length of the corpus up to a fixed limit.
-Beyond that limit more unique windows pass to step 2, which still decides exactly; none is lost.
+The merged sketch has one bit per cell and is sized from the length of the corpus. Up to a fixed limit
+every task reads it whole. A larger one stays spread over the tasks that merge it: they tell each document
+which of its own cells were hit twice. Either way few unique windows reach step 2.
 """
 
 from __future__ import annotations
@@ -30,21 +31,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.remembered import Remembered
+
 _SLICE_BITS = 22  # cells merged as one array
 _STREAM_WORDS = 1 << 20  # words hashed at a time; a longer document is taken alone
-_VOCABULARY = 1 << 18  # hashed words remembered by a task
+_ROOM = 48 << 20  # bytes of hashed words remembered by a task
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
 
-class _Hashes(dict):
+class _Hashes(Remembered):
     """Hash of each word, remembered while there is room."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= _VOCABULARY:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+        return self.keep(word, xxhash.xxh64_intdigest(word))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -80,8 +80,9 @@ def _extreme(pick: np.ufunc, x: np.ndarray, length: int) -> np.ndarray:
 class _Stream:
     """Several documents' words in one array, with the windows that lie within one document."""
 
-    def __init__(self, ids: list, texts: list[list[bytes]], length: int, hashes: _Hashes):
+    def __init__(self, ids: list, texts: list[list[bytes]], length: int, hashes: _Hashes, told: np.ndarray):
         self.ids, self.sizes = ids, np.array([len(t) for t in texts], np.int64)
+        self.told = told  # repeated cells, if the documents came with them
         self.starts = np.cumsum(self.sizes) - self.sizes
         flat = (w for t in texts for w in t)
         self.words = np.fromiter(map(hashes.__getitem__, flat), np.uint64, int(self.sizes.sum()))
@@ -94,29 +95,31 @@ class _Stream:
         self.lowest = _extreme(np.minimum, self.runs, self.reach + 1)
 
     def representatives(self) -> np.ndarray:
-        """The runs that are lowest in some window, once for each place."""
+        """Places of the runs that are lowest in some window."""
         lows = np.where(self.inside, self.lowest, np.uint64(0))
         edge = np.zeros(self.reach, np.uint64)
         highest = _extreme(np.maximum, np.concatenate([edge, lows, edge]), self.reach + 1)
-        return self.runs[highest == self.runs]
+        return np.flatnonzero(highest == self.runs)
 
 
 def _streams(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Stream]:
-    hashes = _Hashes()
+    hashes = _Hashes(_ROOM)
     for b in batches:
         ids, texts, size = [], [], 0
+        told = np.array([], np.int64) if b.num_columns < 3 else np.unique(b.column(2).flatten().to_numpy(zero_copy_only=False))
+        told = told.view(np.uint64)
         for i, t in zip(b.column(0).to_pylist(), b.column(1).cast(pa.binary())):
             words = (t.as_py() or b"").split()
             if len(words) < length:
                 continue
             if size and size + len(words) > _STREAM_WORDS:
-                yield _Stream(ids, texts, length, hashes)
+                yield _Stream(ids, texts, length, hashes, told)
                 ids, texts, size = [], [], 0
             ids.append(i)
             texts.append(words)
             size += len(words)
         if ids:
-            yield _Stream(ids, texts, length, hashes)
+            yield _Stream(ids, texts, length, hashes, told)
 
 
 def _sketch(docs: DataFrame, length: int, bits: int) -> bytes:
@@ -125,7 +128,7 @@ def _sketch(docs: DataFrame, length: int, bits: int) -> bytes:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in _streams(batches, length):
-            cells, n = np.unique(s.representatives() >> np.uint64(64 - bits), return_counts=True)
+            cells, n = np.unique(s.runs[s.representatives()] >> np.uint64(64 - bits), return_counts=True)
             cells = np.repeat(cells, np.minimum(n, 2))  # twice is enough to know
             part = (cells >> np.uint64(slice_bits)).astype(np.int32)
             low = (cells & np.uint64((1 << slice_bits) - 1)).astype(np.uint32)
@@ -153,26 +156,70 @@ def _sketch(docs: DataFrame, length: int, bits: int) -> bytes:
     return bytes(out)
 
 
-def repeated_spans(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30) -> DataFrame:
-    """Spans of words to remove: rows (doc_id, span), possibly overlapping.
+def _told_cells(docs: DataFrame, length: int, bits: int) -> DataFrame:
+    """The documents that hold repeated cells of a sketch of 2**bits cells, with a list of these cells.
 
-    A span is the place of its first word, from 0, times 2**32 plus its number of words.
-    ``max_sketch_bits`` bounds the sketch that every task reads: 2**30 bits are 128 MB.
+    Each cell is counted by the task that it is shuffled to, so the sketch may be of any size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for s in _streams(batches, length):
+            places = s.representatives()
+            cells, document = s.runs[places] >> np.uint64(64 - bits), s.document[places]
+            order = np.lexsort((document, cells))
+            cells, document = cells[order].view(np.int64), document[order]
+            _, first, n = np.unique(cells, return_index=True, return_counts=True)
+            many = np.repeat(n > 1, n)
+            told = cells[first[n > 1]]
+            # Cells hit twice here are settled: others hear of them once, and the documents' rows are dealt out.
+            own = many & np.append(True, (np.diff(cells) != 0) | (np.diff(document) != 0))[: len(cells)]
+            dealt = _mixed(cells[own].view(np.uint64) ^ _mixed(document[own].astype(np.uint64) + s.words[0]))
+            ids = pa.array(s.ids).take(pa.array(np.concatenate([document[~many], document[own]])))
+            hits = np.repeat(np.array([1, 2], np.int8), [(~many).sum(), own.sum() + len(told)])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([cells[~many], dealt.view(np.int64), told])),
+                    pa.concat_arrays([pa.array(np.concatenate([cells[~many], cells[own]])), pa.nulls(len(told), pa.int64())]),
+                    pa.array(hits), pa.concat_arrays([ids, pa.nulls(len(told), ids.type)]),
+                ],
+                ["key", "cell", "hits", "told_id"],
+            )
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    cells = docs.mapInArrow(count, f"key long, cell long, hits byte, told_id {id_type}")
+    hits = F.sum("hits").over(Window.partitionBy("key"))
+    told = cells.withColumn("hits", hits).where("hits > 1 AND cell IS NOT NULL")
+    told = told.groupBy("told_id").agg(F.collect_list("cell").alias("cells"))
+    return docs.join(told.hint("merge"), docs["doc_id"].eqNullSafe(told["told_id"])).select("doc_id", "text", "cells")
+
+
+def candidate_windows(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30) -> DataFrame:
+    """The windows that the sketch estimates to occur more than once: rows (hash, check, doc_id, span).
+
+    Windows that a task finds repeated on its own are joined to spans, which are negative; a row with span 0 tells
+    other tasks of such a window.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     # Words have about 6 characters, and 2 of reach + 2 places hold a representative.
     cells = 16 * max(chars, 1) / 6 * 2 / (length // 5 + 2)
-    bits = int(min(max(np.ceil(np.log2(cells)), 16), max_sketch_bits))
-    sketch = spark.sparkContext.broadcast(_sketch(docs, length, bits))
+    bits = int(max(np.ceil(np.log2(cells)), 16))
+    whole = bits <= max_sketch_bits
+    if whole:
+        sketch = spark.sparkContext.broadcast(_sketch(docs, length, bits))
+    else:
+        docs = _told_cells(docs, length, bits)
+
+    def repeated(s: _Stream, cells: np.ndarray) -> np.ndarray:
+        if not whole:
+            return np.isin(cells, s.told)
+        bit = np.frombuffer(sketch.value, np.uint8)[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)
+        return (bit & 1).astype(bool)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.frombuffer(sketch.value, np.uint8)
         for s in _streams(batches, length):
-            cell = s.lowest >> np.uint64(64 - bits)
-            hit = cells[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1
-            at = np.flatnonzero(s.inside & (hit == 1))
+            at = np.flatnonzero(s.inside & repeated(s, s.lowest >> np.uint64(64 - bits)))
             first = _runs(s.words, length)[at]
             second = _runs(_mixed(s.words), length)[at] >> np.uint64(32)
             order = np.lexsort((second, first))
@@ -206,8 +253,18 @@ def repeated_spans(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30)
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    # A span that isn't positive stands for windows known to be repeated, and has no place if it is 0.
-    found = docs.mapInArrow(candidates, f"hash long, check long, doc_id {id_type}, span long")
+    return docs.mapInArrow(candidates, f"hash long, check long, doc_id {id_type}, span long")
+
+
+def repeated_spans(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30) -> DataFrame:
+    """Spans of words to remove: rows (doc_id, span), possibly overlapping.
+
+    A span is the place of its first word, from 0, times 2**32 plus its number of words.
+    ``max_sketch_bits`` bounds the sketch that every task may read: 2**30 bits are 128 MB, enough for
+    about 1.9 GB of text.
+    """
+    found = candidate_windows(docs, length, max_sketch_bits)
+    # Rows that aren't positive stand for windows known to be repeated.
     copies = F.sum(F.when(F.col("span") <= 0, 2).otherwise(1)).over(Window.partitionBy("hash", "check"))
     return found.withColumn("copies", copies).where("copies > 1 AND span != 0").select(
         "doc_id", F.abs("span").alias("span")
@@ -241,13 +298,11 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _with_cut(docs: DataFrame, length: int, max_sketch_bits: int) -> DataFrame:
-    """The documents with a column ``_cut``: their words counted, and the text without repeats."""
-    spans = repeated_spans(docs, length, max_sketch_bits)
-    spans = spans.groupBy(F.col("doc_id").alias("_span_id")).agg(
-        F.collect_list("span").alias("_spans")
-    )
-    both = docs.join(spans.hint("merge"), docs["doc_id"] == spans["_span_id"], "left")
-    return both.withColumn("_cut", _cut("text", "_spans")).drop("_span_id", "_spans")
+    """Rows (row, cut): each document whole, and its words counted and text without repeats."""
+    spans = repeated_spans(docs, length, max_sketch_bits).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    whole = docs.select(F.struct("*").alias("row"))
+    both = whole.join(spans.hint("merge"), F.col("row.doc_id") == spans["doc_id"], "left")
+    return both.select("row", _cut("row.text", "spans").alias("cut"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30) -> DataFrame:
@@ -259,7 +314,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30)
     none and an empty kept_text; texts shorter than a window stay whole. An empty table gives no
     rows.
     """
-    return _with_cut(docs.select("doc_id", "text"), length, max_sketch_bits).select("doc_id", "_cut.*")
+    return _with_cut(docs.select("doc_id", "text"), length, max_sketch_bits).select("row.doc_id", "cut.*")
 
 
 def without_repeats(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30) -> DataFrame:
@@ -267,5 +322,7 @@ def without_repeats(docs: DataFrame, length: int = 35, max_sketch_bits: int = 30
 
     Texts without repeats stay as they are; the others keep their words joined by one space.
     """
-    text = F.when(F.col("_cut.n_removed") > 0, F.col("_cut.kept_text")).otherwise(F.col("text"))
-    return _with_cut(docs, length, max_sketch_bits).withColumn("text", text).drop("_cut")
+    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept_text")).otherwise(F.col("row.text"))
+    return _with_cut(docs, length, max_sketch_bits).select(
+        *((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns)
+    )

@@ -71,10 +71,26 @@ def test_substring_removal_matches_brute_force(docs, rows, empty):
     assert any(v[1] for v in want.values())
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substrings.remove_repeats(docs).collect()}
     assert got == want
-    # A full sketch lets every window through to the exact step.
+    # A sketch that is too large for one task is spread over the tasks, and lets no more windows through.
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substrings.remove_repeats(docs, 35, 3).collect()}
     assert got == want
-    assert substrings.without_repeats(docs).columns == docs.columns
+    single = [substrings.candidate_windows(docs, 35, bits).where("span > 0").count() for bits in (30, 3)]
+    assert single[1] <= 1.1 * single[0] + 35 < sum(windows.values()) / 2
+    assert substrings.remove_repeats(empty, 35, 3).count() == 0
+
+
+def test_repeats_are_cut_from_tables_with_any_columns(spark):
+    # Made-up text; the copy without a doc_id still counts as one.
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, f"first {text}", "a", "b", "c"), (2, "short", "a", "b", "c"), (None, text, "a", "b", "c")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, cut string, row string, `spans.x` string")
+    for bits in (30, 3):
+        cut = substrings.without_repeats(table, 35, bits)
+        assert cut.columns == table.columns
+        assert {tuple(r) for r in cut.where("doc_id > 0").collect()} == {(1, "first", "a", "b", "c"), rows[1]}
+
+
+def test_substring_removal_of_no_rows(empty):
     assert substrings.remove_repeats(empty).count() == 0
 
 
