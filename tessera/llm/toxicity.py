@@ -19,8 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.remembered import Remembered
+
 _WEIGHTS = 1 << 18  # features are hashed to this many weights
-_REMEMBERED = 1 << 19  # words whose weight a task keeps
+_ROOM = 96 << 20  # bytes of words whose weight a task keeps
 _BATCH_WORDS = 1 << 20
 _AROUND = b"".join(bytes([c]) for c in range(128) if not chr(c).isalnum())
 
@@ -75,14 +77,12 @@ class ToxicTagger:
 
     weights: np.ndarray
     move: np.ndarray
-    known: dict[bytes, float] = field(default_factory=dict)
+    known: Remembered = field(default_factory=lambda: Remembered(_ROOM))
 
     def weight(self, word: bytes) -> float:
         value = self.known.get(word)
         if value is None:
-            if len(self.known) >= _REMEMBERED:
-                self.known.clear()
-            value = self.known[word] = float(self.weights[_slots(word)].sum())
+            value = self.known.keep(word, float(self.weights[_slots(word)].sum()))
         return value
 
     def tag(self, texts: list[list[bytes]]) -> list[np.ndarray]:
