@@ -129,6 +129,7 @@ def score_campaign(past: DataFrame, planned: DataFrame, path: str) -> DataFrame:
     scored = model.transform(planned.select(*known_before_call("contact_id"))).select(
         "contact_id", vector_to_array("probability")[1].alias("probability")
     )
+    scored = write_table(scored, f"{path}/unranked")  # ranking reads its input twice
     order = [F.col("probability").desc(), F.col("contact_id")]
     return write_table(equal_groups(scored, order, 10, f"{path}/ranked", "decile"), f"{path}/scores")
 
