@@ -151,7 +151,8 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 3, group_limit: int =
         )
         keyed = level.select("value", variants.alias("v")).select("v.key", "value", "v.start")
         shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        keyed = stored(keyed.join(shared, "key"), "simhash-keys")
+        # Spark takes both sides for as small as the fingerprints they were made from, so it would broadcast one.
+        keyed = stored(keyed.join(shared.hint("merge"), "key"), "simhash-keys")
         last = half <= 8
         near = keyed if last else keyed.where(F.col("n") <= group_limit)
         found = (
