@@ -20,7 +20,7 @@ def _around(links: DataFrame) -> DataFrame:
     )
     lowest = both.groupBy("node").agg(F.min("other").alias("lowest"))
     return (
-        both.join(lowest, "node")
+        both.join(lowest.hint("merge"), "node")
         .where("other > node")
         .select(F.col("other").alias("high"), F.least("node", "lowest").alias("low"))
         .distinct()
@@ -31,7 +31,7 @@ def _below(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = _lower_ends(links)
     return (
-        links.join(lowest, "high")
+        links.join(lowest.hint("merge"), "high")
         .where("low > lowest")
         .select(F.col("low").alias("high"), F.col("lowest").alias("low"))
         .unionByName(lowest.select("high", F.col("lowest").alias("low")))
@@ -44,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns, the ends of each link, in any order and with repeats. The two
     star steps alternate until the links no longer change; each round is stored, so the plan does
-    not grow, and no node's links need to meet in one task other than as a running minimum.
+    not grow, and no node's links need to meet in one task other than as a running minimum. Links are
+    joined by shuffles at every size, so the driver never holds them.
     Links to itself or to null are ignored; no links give no rows.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)

@@ -173,6 +173,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     doc_id of the group, the document's own if nothing is near it. Equal texts have equal
     fingerprints and are linked once, however many there are. Texts that are null or have no
     words have fingerprint zero and link like any other. An empty table gives no rows.
+
+    All tables here grow with the corpus, so they are joined by shuffles rather than broadcast.
     """
     marked = stored(fingerprints(docs, shingle), "simhash")
     classes = stored(
@@ -180,12 +182,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     )
     links = link_fingerprints(classes.select("fingerprint"), max_bits)
     parts = connected_components(links).withColumnRenamed("node", "fingerprint")
-    classes = classes.join(parts, "fingerprint", "left").withColumn(
+    classes = classes.join(parts.hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     heads = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = classes.join(heads, "component").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = classes.join(heads.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:

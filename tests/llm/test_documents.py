@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from tessera.llm import (
-    chat, decontamination, host_rules, licenses, numbering, packing, quality_model, queries, remembered, simhash,
-    substrings, token_counts, toxicity,
+    chat, components, decontamination, host_rules, licenses, numbering, packing, quality_model, queries, remembered,
+    simhash, substrings, token_counts, toxicity,
 )
 from tessera.llm.license_texts import common_notices
 
@@ -119,6 +119,20 @@ def test_near_duplicates_match_brute_force(docs, rows, empty):
     assert simhash.keep_first(docs).count() == len({g[1] for g in got.values()})
 
 
+def test_near_duplicates_never_broadcast_the_corpus(docs, monkeypatch):
+    plans = []
+
+    def planned(df, name, keep=simhash.stored):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, name)
+
+    monkeypatch.setattr(simhash, "stored", planned)
+    monkeypatch.setattr(components, "stored", planned)
+    planned(simhash.near_duplicates(docs), "groups")
+    assert sum("SortMergeJoin" in p for p in plans) >= 3
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_crowded_fingerprint_keys_are_cut_further(spark):
     # Fingerprints in chains of single-bit steps, most of them sharing their upper half.
     r = random.Random(5)
