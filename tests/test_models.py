@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import supervised, tuning
 from tessera.plans import bank, bank_models, wholesale
 
 
@@ -158,3 +159,19 @@ def test_kmeans_elbow_costs_are_exact(spark, small):
     total = ((pts - pts.mean(0)) ** 2).sum()
     assert all(0 < r.cost <= total and r.centres <= r.k for r in rows)
     assert rows[-1].cost < rows[0].cost
+
+
+def test_tuning_on_reduced_points_equals_tuning_on_all(spark, small, monkeypatch):
+    train = bank_models.regression_points(spark, small)
+    lr = supervised.linear_regression(max_iter=10)
+    grid = tuning.elastic_net_grid(lr)
+    searches = [
+        lambda: tuning.tune_kfold(train, lr, grid, "contact_id", folds=3),
+        lambda: tuning.tune_holdout(train, lr, grid, "contact_id"),
+    ]
+    got = [search() for search in searches]
+    few = tuning.least_squares_points(train, "part", "features", "label")
+    assert few.groupBy("part").count().agg(F.max("count")).first()[0] == 12
+    monkeypatch.setattr(tuning, "_reduced", lambda rows, part, lr, label: (rows.withColumn("__weight", F.lit(1.0)), lr))
+    for scores, search in zip(got, searches):
+        assert scores == pytest.approx(search(), rel=1e-6)
