@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import supervised, tuning
+from tessera.operators import clustering, supervised, tuning
 from tessera.plans import bank, bank_models, wholesale
 
 
@@ -175,3 +175,9 @@ def test_tuning_on_reduced_points_equals_tuning_on_all(spark, small, monkeypatch
     monkeypatch.setattr(tuning, "_reduced", lambda rows, part, lr, label: (rows.withColumn("__weight", F.lit(1.0)), lr))
     for scores, search in zip(got, searches):
         assert scores == pytest.approx(search(), rel=1e-6)
+
+
+def test_kmeans_points_are_sorted_by_a_stored_value(spark, small):
+    plan = clustering.deal_points(bank_models.cluster_points(spark, small))._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert sorts and not [line for line in sorts if "UDF" in line]
