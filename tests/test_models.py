@@ -181,3 +181,17 @@ def test_kmeans_points_are_sorted_by_a_stored_value(spark, small):
     plan = clustering.deal_points(bank_models.cluster_points(spark, small))._jdf.queryExecution().executedPlan().toString()
     sorts = [line for line in plan.splitlines() if "Sort [" in line]
     assert sorts and not [line for line in sorts if "UDF" in line]
+
+
+def test_tree_fit_computes_its_points_once(spark, small):
+    base = bank.contacts(spark, small, "contact_id", "y", *bank.FEATURES)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    bank_models.tree_rmse(bank_models.regression_vectors(base.mapInArrow(counted, base.schema))).collect()
+    # Once for the fit and once for the scores.
+    assert computed.value <= 2 * base.count()
