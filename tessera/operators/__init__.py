@@ -7,6 +7,7 @@
 * ``features``    - vectors, label and category indexes, keyed splits, pipelines.
 * ``supervised``  - forest, linear regression, tree, perceptron, linear SVM, coefficients.
 * ``clustering``  - k-means, bisecting k-means, assignments, costs, centres, profiles.
+* ``point_blocks`` - points packed into blocks of numbers, for the rounds of ``clustering``.
 * ``tuning``      - keyed holdout and k-fold search, fitted concurrently.
 * ``metrics``     - accuracy, RMSE.
 * ``merge``       - idempotent, partition-scoped merges into parquet tables.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cleaning, clustering, explore, features, metrics
 from tessera.operators.persistence import persisted
+from tessera.operators.point_blocks import leaf_sums, point_blocks
 
 
 def test_cleaning_operators(spark):
@@ -143,3 +145,26 @@ def test_category_order_puts_zero_first(spark):
     points = spark.createDataFrame(rows, ["features"])
     model = features.index_features("features", "indexed", 4).fit(points)
     assert model.categoryMaps[0] == {0.0: 0, -1.0: 1, 3.0: 2, 7.0: 3} and 1 not in model.categoryMaps
+
+
+def _made_up_points(spark, n=6000):
+    """Points with no gaps between them, so that clusters have borders."""
+    x = [F.rand(seed=i) * F.lit(10.0 ** (i + 1)) for i in range(3)]
+    return features.assemble_features(spark.range(n).select(*[c.alias(f"x{i}") for i, c in enumerate(x)]), ["x0", "x1", "x2"])
+
+
+def test_late_kmeans_rounds_read_only_points_near_a_border(spark, monkeypatch):
+    points = _made_up_points(spark)
+    read, sums_of = [], clustering.leaf_sums
+
+    def counted(*args):
+        found = sums_of(*args)
+        read.append(found[0][:, 0].sum())
+        return found
+
+    monkeypatch.setattr(clustering, "leaf_sums", counted)
+    centres = np.array(clustering.centres_of(clustering.kmeans(points, 4)))
+    assert min(read) < 6000 / 4 and max(read) == 6000
+    x = np.array([r.features.toArray() for r in points.select("features").collect()])
+    nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    np.testing.assert_allclose(centres, [x[nearest == i].mean(axis=0) for i in range(4)], rtol=1e-9)
