@@ -168,3 +168,14 @@ def test_late_kmeans_rounds_read_only_points_near_a_border(spark, monkeypatch):
     x = np.array([r.features.toArray() for r in points.select("features").collect()])
     nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     np.testing.assert_allclose(centres, [x[nearest == i].mean(axis=0) for i in range(4)], rtol=1e-9)
+
+
+def test_bisecting_assigns_points_to_the_clusters_it_found(spark):
+    points = _made_up_points(spark)
+    model = clustering.bisecting_kmeans(points, 5)
+    sizes = clustering.assign_clusters(model, points).groupBy("cluster").count().orderBy("cluster").collect()
+    with persisted(point_blocks(points)) as blocks:
+        assert [r["count"] for r in sizes] == list(leaf_sums(blocks, model)[0][:, 0])
+    assert len(sizes) == 5
+    # Equal points can't be split.
+    assert len(clustering.centres_of(clustering.bisecting_kmeans(points.limit(1).crossJoin(spark.range(9)), 5))) == 1
